@@ -464,9 +464,433 @@ def _compose(body: str, extra: str) -> str:
     ctes = CURRENT_CTE.strip()
     if extra:
         ctes += ",\n" + extra.strip()
-    return f"WITH {ctes}\n{body.strip()}"
+    body = body.strip()
+    if not body.upper().startswith("SELECT"):
+        # The statement opens with further common table expressions of its own.
+        ctes += ",\n"
+    return f"WITH {ctes}\n{body}"
 
 
 def statements() -> dict[str, str]:
     """Full SQL per job name, ready for DuckDB with the tables registered as views."""
     return {name: _compose(body, extra) for name, (body, extra) in _STATEMENTS.items()}
+
+
+TIME_FEATURES = """
+SELECT txn_id, CAST(hour("timestamp") AS INTEGER) AS hour, CAST(isodow("timestamp") - 1 AS INTEGER) AS day_of_week,
+       CAST(month("timestamp") AS INTEGER) AS month, CAST("timestamp" AS DATE) AS txn_date, dayname("timestamp") AS day_name,
+       CASE WHEN isodow("timestamp") - 1 >= 5 THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN hour("timestamp") >= 22 OR hour("timestamp") <= 6 THEN 1 ELSE 0 END AS is_night,
+       CASE WHEN hour("timestamp") >= 23 OR hour("timestamp") <= 5 THEN 1 ELSE 0 END AS is_risky_hour
+FROM cur
+"""
+
+_AMOUNT_STATS = """
+amt AS (SELECT avg(amount) AS m, stddev_samp(amount) AS s FROM cur),
+amount_feats AS (
+  SELECT c.txn_id,
+         CASE WHEN c.amount > -1 THEN ln(c.amount + 1) END AS amount_log,
+         CASE WHEN a.s IS NOT NULL AND a.s <> 0 THEN (c.amount - a.m) / a.s END AS amount_zscore,
+         CASE WHEN c.amount <= 0 THEN NULL WHEN c.amount <= 50 THEN 'very_low' WHEN c.amount <= 200 THEN 'low'
+              WHEN c.amount <= 500 THEN 'medium' WHEN c.amount <= 1000 THEN 'high' WHEN c.amount > 1000 THEN 'very_high' END
+           AS amount_category
+  FROM cur c, amt a
+)
+"""
+
+AMOUNT_FEATURES = """
+SELECT * FROM amount_feats
+"""
+
+_TAILS = """
+cuts AS (SELECT quantile_cont(amount, 0.05) AS p05, quantile_cont(amount, 0.95) AS p95 FROM cur),
+tails AS (
+  SELECT c.txn_id, CASE WHEN c.amount > k.p95 THEN 1 ELSE 0 END AS is_high_amount,
+         CASE WHEN c.amount < k.p05 THEN 1 ELSE 0 END AS is_low_amount
+  FROM cur c, cuts k
+)
+"""
+
+AMOUNT_TAIL_FLAGS = """
+SELECT * FROM tails
+"""
+
+ZSCORE_ANOMALIES = """
+SELECT c.txn_id,
+       CASE WHEN (s.sa <> 0 AND abs((c.amount - s.ma) / s.sa) > 3) OR (s.sf <> 0 AND abs((c.is_fraud - s.mf) / s.sf) > 3)
+            THEN 1 ELSE 0 END AS is_anomaly
+FROM cur c, (SELECT avg(amount) AS ma, stddev_samp(amount) AS sa, avg(is_fraud) AS mf, stddev_samp(is_fraud) AS sf FROM cur) s
+"""
+
+EXTRACT_FEATURES = """
+SELECT c.txn_id, CAST(hour(c."timestamp") AS INTEGER) AS hour, CAST(isodow(c."timestamp") - 1 AS INTEGER) AS day_of_week,
+       CAST(month(c."timestamp") AS INTEGER) AS month,
+       CASE WHEN isodow(c."timestamp") - 1 >= 5 THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN hour(c."timestamp") >= 22 OR hour(c."timestamp") <= 6 THEN 1 ELSE 0 END AS is_night,
+       f.amount_log, f.amount_zscore, f.amount_category,
+       u.user_transaction_count, u.user_avg_amount, u.user_amount_std,
+       abs(c.amount - u.user_avg_amount) AS amount_deviation,
+       g.category_avg_amount, g.category_amount_std
+FROM cur c
+JOIN amount_feats f ON f.txn_id = c.txn_id
+LEFT JOIN (SELECT user_id, count(amount) AS user_transaction_count, avg(amount) AS user_avg_amount,
+                  CASE WHEN count(amount) = 1 THEN 0.0 ELSE stddev_samp(amount) END AS user_amount_std
+           FROM cur WHERE user_id IS NOT NULL GROUP BY user_id) u ON u.user_id = c.user_id
+LEFT JOIN (SELECT merchant_category, avg(amount) AS category_avg_amount,
+                  CASE WHEN count(amount) = 1 THEN 0.0 ELSE stddev_samp(amount) END AS category_amount_std
+           FROM cur WHERE merchant_category IS NOT NULL GROUP BY merchant_category) g
+  ON g.merchant_category = c.merchant_category
+"""
+
+RISK_FEATURES = """
+SELECT c.txn_id, CAST(hour(c."timestamp") AS INTEGER) AS hour,
+       CASE WHEN hour(c."timestamp") >= 23 OR hour(c."timestamp") <= 5 THEN 1 ELSE 0 END AS is_risky_hour,
+       t.is_high_amount, t.is_low_amount,
+       coalesce(g.gap, 0.0) AS minutes_since_last,
+       CASE WHEN coalesce(g.gap, 0.0) < 5 THEN 1 ELSE 0 END AS is_rapid_transaction,
+       l.n AS location_frequency, CASE WHEN l.n < 10 THEN 1 ELSE 0 END AS is_rare_location
+FROM cur c
+JOIN tails t ON t.txn_id = c.txn_id
+LEFT JOIN (
+  SELECT txn_id, (epoch_us("timestamp") - lag(epoch_us("timestamp")) OVER (PARTITION BY user_id ORDER BY "timestamp", txn_id))
+                 / 60000000.0 AS gap
+  FROM cur WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL
+) g ON g.txn_id = c.txn_id
+LEFT JOIN (SELECT location, count(*) AS n FROM cur WHERE location IS NOT NULL GROUP BY location) l ON l.location = c.location
+"""
+
+TRANSACTION_VELOCITY = """
+SELECT c.txn_id, coalesce(v.n, 0) AS transaction_velocity
+FROM cur c
+LEFT JOIN (
+  SELECT a.txn_id, count(*) AS n
+  FROM cur a JOIN cur b ON a.user_id = b.user_id
+   AND b."timestamp" >= a."timestamp" - INTERVAL 60 MINUTE AND b."timestamp" < a."timestamp"
+  GROUP BY a.txn_id
+) v ON v.txn_id = c.txn_id
+"""
+
+LABEL_ENCODE = """
+SELECT c.txn_id, CAST(d.code AS INTEGER) AS code
+FROM cur c
+JOIN (SELECT v, dense_rank() OVER (ORDER BY v COLLATE "binary") - 1 AS code
+      FROM (SELECT DISTINCT coalesce(merchant_category, 'nan') AS v FROM cur)) d
+  ON d.v = coalesce(c.merchant_category, 'nan')
+"""
+
+SCALE_FEATURES = """
+SELECT c.txn_id, CASE WHEN c.amount IS NULL THEN NULL WHEN s.s = 0 THEN 0.0 ELSE (c.amount - s.m) / s.s END AS amount_scaled
+FROM cur c, (SELECT avg(amount) AS m, stddev_pop(amount) AS s FROM cur) s
+"""
+
+PROFILE_TRANSACTIONS = """
+SELECT count(*) AS row_count, 10 AS column_count, avg(amount) AS mean_amount,
+       CAST((epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) // 86400000000 AS INTEGER) AS days_spanned,
+       count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+       100.0 * count(*) FILTER (WHERE is_fraud = 1) / count(*) AS fraud_pct
+FROM card_txns
+"""
+
+DROP_MISSING_ROWS = """
+SELECT * FROM card_txns
+WHERE txn_id IS NOT NULL AND user_id IS NOT NULL AND amount IS NOT NULL AND "timestamp" IS NOT NULL
+  AND merchant_category IS NOT NULL AND merchant_name IS NOT NULL AND card_type IS NOT NULL AND location IS NOT NULL
+  AND is_fraud IS NOT NULL AND ingested_at IS NOT NULL
+"""
+
+
+def _mode(column: str, cast: str = "") -> str:
+    value = f"CAST({column} AS {cast})" if cast else column
+    return (
+        f"(SELECT {value} FROM card_txns WHERE {column} IS NOT NULL GROUP BY {column} "
+        f"ORDER BY count(*) DESC, {column} {'COLLATE \"binary\"' if not cast else ''} LIMIT 1)"
+    )
+
+
+IMPUTE_MEAN_MODE = (
+    "SELECT txn_id, "
+    + "coalesce(user_id, " + _mode("user_id") + ", 'Unknown') AS user_id, "
+    + "coalesce(amount, (SELECT avg(amount) FROM card_txns)) AS amount, \"timestamp\", "
+    + "coalesce(merchant_category, " + _mode("merchant_category") + ", 'Unknown') AS merchant_category, "
+    + "coalesce(merchant_name, " + _mode("merchant_name") + ", 'Unknown') AS merchant_name, "
+    + "coalesce(card_type, " + _mode("card_type") + ", 'Unknown') AS card_type, "
+    + "coalesce(location, " + _mode("location") + ", 'Unknown') AS location, is_fraud, ingested_at FROM card_txns"
+)
+
+_IMPUTED = (
+    "imputed AS (SELECT txn_id, "
+    + "coalesce(user_id, " + _mode("user_id") + ") AS user_id, "
+    + "coalesce(amount, (SELECT quantile_cont(amount, 0.5) FROM card_txns)) AS amount, "
+    + "coalesce(\"timestamp\", " + _mode('"timestamp"', "TIMESTAMP") + ") AS \"timestamp\", "
+    + "coalesce(merchant_category, " + _mode("merchant_category") + ") AS merchant_category, "
+    + "coalesce(merchant_name, " + _mode("merchant_name") + ") AS merchant_name, "
+    + "coalesce(card_type, " + _mode("card_type") + ") AS card_type, "
+    + "coalesce(location, " + _mode("location") + ") AS location, "
+    + "coalesce(is_fraud, (SELECT CASE WHEN avg(is_fraud) > 0.5 THEN 1 ELSE 0 END FROM card_txns)) AS is_fraud, "
+    + "ingested_at FROM card_txns)"
+)
+
+IMPUTE_MEDIAN_MODE = """
+SELECT * FROM imputed
+"""
+
+DEDUPE_TRANSACTIONS = """
+SELECT DISTINCT * FROM card_txns
+"""
+
+CLEAN_TRANSACTIONS = """
+SELECT DISTINCT * FROM imputed WHERE amount >= 0
+"""
+
+NORMALIZE_AMOUNT = """
+SELECT t.txn_id, t.ingested_at, t.amount,
+       CASE WHEN t.amount IS NULL THEN NULL WHEN s.s = 0 THEN 0.0 ELSE (t.amount - s.m) / s.s END AS amount_normalized
+FROM card_txns t, (SELECT avg(amount) AS m, stddev_pop(amount) AS s FROM card_txns) s
+"""
+
+_NULLS = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '#NA', '#N/A', '#N/A N/A', '<NA>', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"
+
+_UPLOAD_TEXT = (
+    "up AS (SELECT upload_id, line_no, "
+    + ", ".join(
+        f"CASE WHEN {c} IN {_NULLS} THEN NULL ELSE {c} END AS {c}"
+        for c in ["user_id", "amount", "\"timestamp\"", "merchant_category", "merchant_name", "card_type", "location", "is_fraud"]
+    )
+    + " FROM txn_uploads),\n"
+    + "typed AS (SELECT *, "
+    + "CASE WHEN regexp_full_match(trim(amount), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+    + "AND NOT isinf(TRY_CAST(trim(amount) AS DOUBLE)) THEN TRY_CAST(trim(amount) AS DOUBLE) END AS amount_v, "
+    + "CASE WHEN regexp_full_match(\"timestamp\", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    + "THEN try_strptime(\"timestamp\", '%Y-%m-%d %H:%M:%S') "
+    + "WHEN regexp_full_match(\"timestamp\", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    + "THEN try_strptime(\"timestamp\", '%Y-%m-%dT%H:%M:%S') "
+    + "WHEN regexp_full_match(\"timestamp\", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}') "
+    + "THEN try_strptime(\"timestamp\", '%Y-%m-%d %H:%M') END AS ts_v FROM up)"
+)
+
+INGEST_UPLOADS = """
+SELECT upload_id, line_no, user_id, amount_v AS amount, CAST(ts_v AS TIMESTAMP) AS "timestamp", merchant_category,
+       merchant_name, card_type, location,
+       CASE WHEN is_fraud = '0' THEN 0 WHEN is_fraud = '1' THEN 1 END AS is_fraud
+FROM typed
+"""
+
+VALIDATE_UPLOADS = """
+files AS (
+  SELECT upload_id, count(*) AS lines, count(user_id) AS n_user_id, count(amount) AS n_amount,
+         count("timestamp") AS n_timestamp, count(merchant_category) AS n_merchant_category,
+         sum((user_id IS NULL)::INT + (amount IS NULL)::INT + ("timestamp" IS NULL)::INT
+             + (merchant_category IS NULL)::INT + (merchant_name IS NULL)::INT + (card_type IS NULL)::INT
+             + (location IS NULL)::INT + (is_fraud IS NULL)::INT) AS null_cells,
+         count(*) FILTER (WHERE amount IS NOT NULL AND amount_v IS NULL) AS non_numeric_amount,
+         count(*) FILTER (WHERE amount_v < 0) AS negative_amount,
+         count(*) FILTER (WHERE "timestamp" IS NOT NULL AND ts_v IS NULL) AS bad_timestamp
+  FROM typed GROUP BY upload_id
+),
+missing AS (
+  SELECT upload_id, 'missing_column:user_id' AS "check", lines AS violations FROM files WHERE n_user_id = 0
+  UNION ALL SELECT upload_id, 'missing_column:amount', lines FROM files WHERE n_amount = 0
+  UNION ALL SELECT upload_id, 'missing_column:timestamp', lines FROM files WHERE n_timestamp = 0
+  UNION ALL SELECT upload_id, 'missing_column:merchant_category', lines FROM files WHERE n_merchant_category = 0
+)
+SELECT upload_id, "check", CAST(violations AS BIGINT) AS violations FROM missing
+UNION ALL
+SELECT f.upload_id, k."check", CAST(CASE k."check" WHEN 'null_cells' THEN f.null_cells
+                                  WHEN 'non_numeric_amount' THEN f.non_numeric_amount
+                                  WHEN 'negative_amount' THEN f.negative_amount ELSE f.bad_timestamp END AS BIGINT)
+FROM files f, (VALUES ('null_cells'), ('non_numeric_amount'), ('negative_amount'), ('bad_timestamp')) k("check")
+WHERE f.upload_id NOT IN (SELECT upload_id FROM missing)
+"""
+
+_EVAL = """
+runs AS (SELECT * FROM risk_scores QUALIFY row_number() OVER (PARTITION BY run_id, txn_id ORDER BY is_test) = 1),
+ev AS (
+  SELECT r.run_id, r.txn_id, c.is_fraud AS label, r.predicted_fraud AS predicted,
+         coalesce(r.probability, -r.decision_value) AS score
+  FROM runs r JOIN cur c ON c.txn_id = r.txn_id
+  WHERE (r.is_test = 1 OR r.is_test IS NULL) AND c.is_fraud IS NOT NULL AND r.predicted_fraud IS NOT NULL
+),
+cm AS (
+  SELECT run_id, count(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp,
+         count(*) FILTER (WHERE label = 0 AND predicted = 1) AS fp,
+         count(*) FILTER (WHERE label = 0 AND predicted = 0) AS tn,
+         count(*) FILTER (WHERE label = 1 AND predicted = 0) AS fn
+  FROM ev GROUP BY run_id
+),
+pairs AS (
+  SELECT p.run_id, avg(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) AS roc_auc
+  FROM ev p JOIN ev n ON p.run_id = n.run_id AND p.label = 1 AND n.label = 0
+  WHERE p.score IS NOT NULL AND n.score IS NOT NULL
+  GROUP BY p.run_id
+),
+pts AS (
+  SELECT run_id, score, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER (PARTITION BY run_id) AS p_all
+  FROM (SELECT run_id, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+        FROM ev WHERE score IS NOT NULL GROUP BY run_id, score)
+  WINDOW w AS (PARTITION BY run_id ORDER BY score DESC)
+),
+pr AS (
+  SELECT run_id, CASE WHEN max(p_all) > 0 THEN sum((r - coalesce(r_prev, 0.0)) * (pr + coalesce(pr_prev, 1.0)) / 2) END AS pr_auc
+  FROM (SELECT run_id, p_all, tp / p_all AS r, tp / (tp + fp) AS pr,
+               lag(tp / p_all) OVER (PARTITION BY run_id ORDER BY score DESC) AS r_prev,
+               lag(tp / (tp + fp)) OVER (PARTITION BY run_id ORDER BY score DESC) AS pr_prev
+        FROM pts WHERE p_all > 0)
+  GROUP BY run_id
+)
+"""
+
+_R = "'run_20260529_logreg'"
+
+CONFUSION_MATRIX = f"""
+SELECT CAST(a.v AS INTEGER) AS actual, CAST(p.v AS INTEGER) AS predicted,
+       (SELECT count(*) FROM ev WHERE run_id = {_R} AND label = a.v AND predicted = p.v) AS row_count
+FROM (VALUES (0), (1)) a(v), (VALUES (0), (1)) p(v)
+"""
+
+CLASSIFICATION_REPORT = f"""
+m AS (
+  SELECT tp, fp, tn, fn, tp + fp + tn + fn AS total,
+         coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
+         coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0
+  FROM (SELECT * FROM cm WHERE run_id = {_R} UNION ALL SELECT NULL, 0, 0, 0, 0 WHERE NOT EXISTS (SELECT 1 FROM cm WHERE run_id = {_R}))
+),
+f AS (SELECT *, CASE WHEN p1 + r1 = 0 THEN 0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1,
+             CASE WHEN p0 + r0 = 0 THEN 0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0 FROM m)
+SELECT '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, tn + fp AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, tp + fn FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total FROM f
+UNION ALL SELECT 'weighted avg', coalesce((p0 * (tn + fp) + p1 * (tp + fn)) / nullif(total, 0), 0),
+                 coalesce((r0 * (tn + fp) + r1 * (tp + fn)) / nullif(total, 0), 0),
+                 coalesce((f0 * (tn + fp) + f1 * (tp + fn)) / nullif(total, 0), 0), total FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, coalesce((tp + tn) / nullif(total, 0), 0), total FROM f
+"""
+
+ROC_CURVE = f"""
+SELECT NULL::DOUBLE AS threshold,
+       CASE WHEN count(*) FILTER (WHERE label = 0) > 0 THEN 0.0 END AS fpr,
+       CASE WHEN count(*) FILTER (WHERE label = 1) > 0 THEN 0.0 END AS tpr
+FROM ev WHERE run_id = {_R}
+UNION ALL
+SELECT t.score, (SELECT count(*) FILTER (WHERE label = 0 AND score >= t.score) / nullif(count(*) FILTER (WHERE label = 0), 0) FROM ev WHERE run_id = {_R}),
+       (SELECT count(*) FILTER (WHERE label = 1 AND score >= t.score) / nullif(count(*) FILTER (WHERE label = 1), 0) FROM ev WHERE run_id = {_R})
+FROM (SELECT DISTINCT score FROM ev WHERE run_id = {_R} AND score IS NOT NULL) t
+"""
+
+ROC_AUC = f"""
+SELECT {_R} AS run_id, (SELECT roc_auc FROM pairs WHERE run_id = {_R}) AS roc_auc
+"""
+
+PR_AUC = f"""
+SELECT {_R} AS run_id, (SELECT pr_auc FROM pr WHERE run_id = {_R}) AS pr_auc
+"""
+
+EVALUATE_MODEL = """
+SELECT r.run_id, coalesce(cm.tp + cm.fp + cm.tn + cm.fn, 0) AS eval_rows,
+       coalesce((cm.tp + cm.tn) / nullif(cm.tp + cm.fp + cm.tn + cm.fn, 0), 0) AS accuracy,
+       coalesce(cm.tp / nullif(cm.tp + cm.fp, 0), 0) AS precision,
+       coalesce(cm.tp / nullif(cm.tp + cm.fn, 0), 0) AS recall,
+       coalesce(2 * cm.tp / nullif(2 * cm.tp + cm.fp + cm.fn, 0), 0) AS f1,
+       pairs.roc_auc, pr.pr_auc
+FROM (SELECT DISTINCT run_id FROM risk_scores) r
+LEFT JOIN cm ON cm.run_id = r.run_id LEFT JOIN pairs ON pairs.run_id = r.run_id LEFT JOIN pr ON pr.run_id = r.run_id
+"""
+
+COMPARE_MODELS = """
+SELECT run_id, metric, value FROM (
+  SELECT r.run_id,
+         coalesce((cm.tp + cm.tn) / nullif(cm.tp + cm.fp + cm.tn + cm.fn, 0), 0) AS accuracy,
+         coalesce(cm.tp / nullif(cm.tp + cm.fp, 0), 0) AS precision,
+         coalesce(cm.tp / nullif(cm.tp + cm.fn, 0), 0) AS recall,
+         coalesce(2 * cm.tp / nullif(2 * cm.tp + cm.fp + cm.fn, 0), 0) AS f1
+  FROM (SELECT DISTINCT run_id FROM risk_scores) r LEFT JOIN cm ON cm.run_id = r.run_id
+) UNPIVOT (value FOR metric IN (accuracy, precision, recall, f1))
+"""
+
+DETECTION_SUMMARY = """
+SELECT a.run_id, a.scored_rows, a.flagged_count, 100.0 * a.flagged_count / a.scored_rows AS flagged_pct,
+       CASE WHEN a.split IS NOT NULL THEN t.acc END AS test_accuracy,
+       CASE WHEN a.split IS NOT NULL THEN t.auc END AS test_auc
+FROM (SELECT run_id, count(*) AS scored_rows, count(*) FILTER (WHERE predicted_fraud = 1) AS flagged_count,
+             max(is_test) AS split FROM runs GROUP BY run_id) a
+LEFT JOIN (
+  SELECT e.run_id, avg(CASE WHEN e.label = e.predicted THEN 1.0 ELSE 0.0 END) AS acc,
+         (SELECT avg(CASE WHEN p.probability > n.probability THEN 1.0 WHEN p.probability = n.probability THEN 0.5 ELSE 0.0 END)
+          FROM tst p JOIN tst n ON p.run_id = n.run_id AND p.label = 1 AND n.label = 0
+          WHERE p.run_id = e.run_id AND p.probability IS NOT NULL AND n.probability IS NOT NULL) AS auc
+  FROM tst e GROUP BY e.run_id
+) t ON t.run_id = a.run_id
+"""
+
+_TEST_ROWS = """
+tst AS (
+  SELECT r.run_id, r.txn_id, c.is_fraud AS label, r.predicted_fraud AS predicted, r.probability
+  FROM runs r JOIN cur c ON c.txn_id = r.txn_id
+  WHERE r.is_test = 1 AND c.is_fraud IS NOT NULL AND r.predicted_fraud IS NOT NULL
+)
+"""
+
+ANOMALY_PROBABILITY = """
+SELECT r.txn_id,
+       CASE WHEN r.decision_value IS NULL THEN NULL WHEN b.hi = b.lo THEN 0.5
+            ELSE (b.hi - r.decision_value) / (b.hi - b.lo) END AS anomaly_probability
+FROM ifr r, (SELECT min(decision_value) AS lo, max(decision_value) AS hi FROM ifr) b
+"""
+
+_IFOREST = """
+ifr AS (SELECT * FROM risk_scores WHERE run_id = 'run_20260529_iforest'
+        QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY predicted_fraud) = 1),
+members AS (
+  SELECT * FROM risk_scores WHERE run_id IN ('run_20260529_iforest', 'run_20260529_logreg')
+  QUALIFY row_number() OVER (PARTITION BY run_id, txn_id ORDER BY predicted_fraud) = 1
+)
+"""
+
+ENSEMBLE_ANY = """
+SELECT txn_id, CAST(max(predicted_fraud) AS INTEGER) AS any_flag FROM members GROUP BY txn_id
+"""
+
+ENSEMBLE_VOTE = """
+SELECT txn_id, CAST(CASE WHEN avg(predicted_fraud) >= 0.5 THEN 1 WHEN avg(predicted_fraud) IS NOT NULL THEN 0 END AS INTEGER)
+       AS ensemble_prediction
+FROM members GROUP BY txn_id
+"""
+
+ENSEMBLE_PROBABILITY = """
+SELECT txn_id, avg(coalesce(probability, CAST(predicted_fraud AS DOUBLE))) AS ensemble_probability
+FROM members GROUP BY txn_id
+"""
+
+_STATEMENTS.update(
+    {
+        "time_features": (TIME_FEATURES, ""),
+        "amount_features": (AMOUNT_FEATURES, _AMOUNT_STATS),
+        "amount_tail_flags": (AMOUNT_TAIL_FLAGS, _TAILS),
+        "zscore_anomalies": (ZSCORE_ANOMALIES, ""),
+        "extract_features": (EXTRACT_FEATURES, _AMOUNT_STATS),
+        "risk_features": (RISK_FEATURES, _TAILS),
+        "transaction_velocity": (TRANSACTION_VELOCITY, ""),
+        "label_encode": (LABEL_ENCODE, ""),
+        "scale_features": (SCALE_FEATURES, ""),
+        "profile_transactions": (PROFILE_TRANSACTIONS, ""),
+        "drop_missing_rows": (DROP_MISSING_ROWS, ""),
+        "impute_mean_mode": (IMPUTE_MEAN_MODE, ""),
+        "impute_median_mode": (IMPUTE_MEDIAN_MODE, _IMPUTED),
+        "dedupe_transactions": (DEDUPE_TRANSACTIONS, ""),
+        "clean_transactions": (CLEAN_TRANSACTIONS, _IMPUTED),
+        "normalize_amount": (NORMALIZE_AMOUNT, ""),
+        "ingest_uploads": (INGEST_UPLOADS, _UPLOAD_TEXT),
+        "validate_uploads": (VALIDATE_UPLOADS, _UPLOAD_TEXT),
+        "confusion_matrix": (CONFUSION_MATRIX, _EVAL),
+        "classification_report": (CLASSIFICATION_REPORT, _EVAL),
+        "roc_curve": (ROC_CURVE, _EVAL),
+        "roc_auc": (ROC_AUC, _EVAL),
+        "pr_auc": (PR_AUC, _EVAL),
+        "evaluate_model": (EVALUATE_MODEL, _EVAL),
+        "compare_models": (COMPARE_MODELS, _EVAL),
+        "detection_summary": (DETECTION_SUMMARY, _EVAL + "," + _TEST_ROWS),
+        "anomaly_probability": (ANOMALY_PROBABILITY, _IFOREST),
+        "ensemble_any": (ENSEMBLE_ANY, _IFOREST),
+        "ensemble_vote": (ENSEMBLE_VOTE, _IFOREST),
+        "ensemble_probability": (ENSEMBLE_PROBABILITY, _IFOREST),
+    }
+)
