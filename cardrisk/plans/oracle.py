@@ -894,3 +894,21 @@ _STATEMENTS.update(
         "ensemble_probability": (ENSEMBLE_PROBABILITY, _IFOREST),
     }
 )
+
+EXPORT_HIGH_RISK_CSV = """
+SELECT txn_id, user_id, amount, "timestamp", merchant_category, merchant_name, card_type, location, is_fraud,
+       predicted_fraud, risk_score
+FROM scored WHERE risk_score >= 0.5
+"""
+
+EXPORT_REPORT_ROWS = """
+SELECT txn_id, user_id, amount, "timestamp", merchant_category, merchant_name, card_type, location, is_fraud FROM cur
+"""
+
+_STATEMENTS.update(
+    {
+        "export_high_risk_csv": (EXPORT_HIGH_RISK_CSV, ""),
+        "export_report_csv": (EXPORT_REPORT_ROWS, ""),
+        "export_report_json": (EXPORT_REPORT_ROWS, ""),
+    }
+)

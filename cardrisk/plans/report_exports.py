@@ -53,10 +53,6 @@ def export_high_risk_csv(spark: SparkSession, base_dir: str, min_risk: float = 0
     return rows
 
 
-def _report_rows(spark: SparkSession, base_dir: str, start_date, end_date) -> DataFrame:
-    return current(spark, base_dir, start_date, end_date).select(*REPORT_COLUMNS)
-
-
 def export_report_csv_job(spark: SparkSession, base_dir: str, start_date=None, end_date=None,
                           report_type: str = "Executive Summary", generated_at=DEFAULT_GENERATED_AT,
                           out: str | None = None) -> DataFrame:
