@@ -56,12 +56,16 @@ def build(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], bits
     """Fill the filters from ``df``. ``hashes_of`` gives the 64-bit hashes of a batch, those
     of one document without repeats."""
 
+    def positions(hashes: np.ndarray) -> np.ndarray:
+        at = np.concatenate([_positions(hashes, p, bits) for p in range(probes)])
+        if probes > 1:  # the first probe keeps the order of the hashes
+            at.sort()
+        return at[np.append(True, at[1:] != at[:-1])] if len(at) else at
+
     def rows(hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
         hashes = np.sort(hashes)
         again = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
-        once, twice = (
-            np.unique(np.concatenate([_positions(h, p, bits) for p in range(probes)])) for h in (hashes, again)
-        )
+        once, twice = (positions(h) for h in (hashes, again))
         segments = np.arange(1 << (bits - SEGMENT), dtype=np.uint64) << np.uint64(SEGMENT)
         cuts = [np.append(np.searchsorted(at, segments), len(at)) for at in (once, twice)]
         once, twice = ((at & np.uint64((1 << SEGMENT) - 1)).astype(np.uint32) for at in (once, twice))

@@ -27,6 +27,8 @@ from cardrisk.llm.storage import written
 from cardrisk.llm.words import mixed, slices, text_bytes
 
 SHINGLE = 5
+#: Any odd number with bits all over: word hashes are random already.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Ratio of the largest to the smallest set in a band of sizes.
 BAND = 1.25
 
@@ -44,8 +46,13 @@ def shingles(text: bytes) -> np.ndarray:
     last = len(words) - width + 1
     total = np.full(last, width, np.uint64)
     for k in range(width):
-        total = mixed(total) + hashes[k : k + last]
-    return np.unique(mixed(total))
+        total = total * FACTOR + hashes[k : k + last]
+    return _distinct(mixed(total))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values.sort()
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
 def band_of(n: int) -> int:
@@ -101,27 +108,34 @@ def fingerprints(hashes: np.ndarray) -> np.ndarray:
         if weak < spare:
             salts, values = salts[values != 0], values[values != 0]
         out.append(mixed(mixed(values) + salts))
-    return np.unique(np.concatenate(out))
+    return _distinct(np.concatenate(out))
 
 
 def _sets(docs: DataFrame, text: str) -> DataFrame:
     """Per row doc_id, n_shingles, key (digest of the set) and, where a link is possible, the set."""
     texts = docs.select("doc_id", text_bytes(text).alias("text"))
     own = lambda batch: [shingles(t) for t in batch["text"].to_pylist()]
-    every = lambda batch: np.concatenate([np.concatenate(own(part)) for part in slices([batch], 500)] or [np.empty(0, np.uint64)])
+    # Half of all shingles shows well enough how many a document has for itself.
+    half = lambda hashes: hashes[hashes & np.uint64(1) == 0]
+    joined = lambda sets: np.concatenate([np.empty(0, np.uint64), *sets])
+    every = lambda batch: joined([half(joined(own(part))) for part in slices([batch], 500)])
     seen = repeats.build(texts.select("text"), every, repeats.filter_bits(docs.count(), 2048, 29), probes=1)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 500):
             sets = own(batch)
-            ends = np.cumsum([len(s) for s in sets])
-            again = np.concatenate([[0], np.cumsum(seen.repeated(np.concatenate(sets)))])
-            again = again[ends] - again[ends - [len(s) for s in sets]]
-            held = [s.tobytes() if len(s) and 4 * r >= 3 * len(s) else None for s, r in zip(sets, again)]
+            sizes = np.array([len(s) for s in sets])
+            flat = joined(sets)
+            alone = flat & np.uint64(1) == 0
+            alone[alone] = ~seen.repeated(flat[alone])
+            alone = np.append(0, np.cumsum(alone))
+            ends = np.cumsum(sizes)
+            linkable = (sizes > 0) & (4 * (alone[ends] - alone[ends - sizes]) <= sizes)
+            held = [s.tobytes() if ok else None for s, ok in zip(sets, linkable)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
-                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(sizes, pa.int64()),
                     pa.array([h and xxhash.xxh3_128_digest(h) for h in held], pa.binary()),
                     pa.array(held, pa.binary()),
                 ],
@@ -176,17 +190,23 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
         "distinct-sets",
     )
 
+    marks_of = lambda batch: [fingerprints(np.frombuffer(s, np.uint64)) for s in batch["shingles"].to_pylist()]
+    all_marks = lambda batch: np.concatenate([np.concatenate(marks_of(part)) for part in slices([batch], 200)])
+    shared = repeats.build(
+        distinct.select("shingles"), all_marks, repeats.filter_bits(distinct.count(), 4096, 28), probes=1
+    )
+
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
-            found = [fingerprints(np.frombuffer(s, np.uint64)) for s in batch["shingles"].to_pylist()]
-            rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
+            found = marks_of(batch)
+            rows, marks = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)
+            meets = shared.repeated(marks)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), batch["id"].take(pa.array(rows))], ["mark", "id"]
+                [pa.array(marks[meets].view(np.int64)), batch["id"].take(pa.array(rows[meets]))], ["mark", "id"]
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    posts = distinct.select("id", "shingles").mapInArrow(post, f"mark bigint, id {kind}")
-    posts = written(posts, "fingerprints")
+    posts = written(distinct.select("id", "shingles").mapInArrow(post, f"mark bigint, id {kind}"), "fingerprints")
     heads = posts.groupBy("mark").agg(F.min("id").alias("head"), F.count("*").alias("n")).filter("n > 1").drop("n")
     met = written(posts.join(heads, "mark"), "meetings")
     # Most sets in a group of near copies link with the one they have most in common with ...
