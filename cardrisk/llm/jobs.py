@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import line_dedup, mixing, quality_rules, sharding, similarity_join, warc
+from cardrisk.llm import line_dedup, mixing, quality_rules, sharding, similarity_join, token_files, warc
 from cardrisk.llm.storage import shared_folder, written
 from cardrisk.sources.tables import read_table
 
@@ -51,3 +53,14 @@ def shard_placement(spark: SparkSession, base_dir: str, shards: int = 256) -> Da
     """The shard of each document, by its id, for shards of equal weight."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "source", "n_chars")
     return sharding.placed(docs, {f"shard-{i:05d}": 1.0 for i in range(shards)})
+
+
+def token_id_files(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of all documents, read the files back, and give each document's place and checksum.
+
+    ``tokenizer`` is the file of a byte-level BPE tokenizer, by default byte_bpe_50k.json in TOKENIZER_DIR.
+    """
+    path = shared_folder(spark, "tokens")
+    file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_tokens(read_table(spark, base_dir, "documents"), path, file)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
