@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import line_dedup, mixing, quality_rules, sharding, similarity_join, token_files, warc
+from cardrisk.llm import (
+    lattice_lm,
+    line_dedup,
+    mixing,
+    nearest,
+    pieces,
+    quality_rules,
+    sharding,
+    similarity_join,
+    token_files,
+    warc,
+)
 from cardrisk.llm.storage import shared_folder, written
 from cardrisk.sources.tables import read_table
 
@@ -64,3 +75,25 @@ def token_id_files(spark: SparkSession, base_dir: str, tokenizer: str | None = N
     file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_tokens(read_table(spark, base_dir, "documents"), path, file)
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def piece_model(model: str | None) -> str:
+    """The SentencePiece vocabulary to use: ``model``, or piece_bpe_32k.model in TOKENIZER_DIR."""
+    return model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_ids(spark: SparkSession, base_dir: str, model: str | None = None) -> DataFrame:
+    """Per document its piece ids, their number, and the text decoded from them."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    ids = pieces.encoded(docs, piece_model(model)).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"))
+    return pieces.decoded(ids, piece_model(model))
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str, model: str | None = None) -> DataFrame:
+    """Per document its log10 probability by the piece lattice and by word counts, learned from nine tenths of all documents."""
+    return lattice_lm.scored(read_table(spark, base_dir, "documents"), piece_model(model))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors found for each vector whose id is divisible by 100."""
+    return nearest.nearest(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
