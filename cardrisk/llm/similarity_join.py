@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.llm import repeats
@@ -111,6 +111,25 @@ def fingerprints(hashes: np.ndarray) -> np.ndarray:
     return _distinct(np.concatenate(out))
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """Parity of the number of shingles in each of at least 2n buckets, a power of two of them.
+
+    Two sketches differ in no more bits than the sets in shingles, which rules out most
+    pairs at a small part of the sets' size.
+    """
+    buckets = 1 << max(6, int(2 * len(hashes) - 1).bit_length())
+    counts = np.bincount((hashes & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
+def sketches_differ(x: bytes, y: bytes) -> int:
+    """In how many shingles two sets differ at least; the longer sketch is folded to the shorter one's length."""
+    x, y = (np.frombuffer(v, np.uint8) for v in (x, y))
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(v.reshape(-1, size), axis=0) for v in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _sets(docs: DataFrame, text: str) -> DataFrame:
     """Per row doc_id, n_shingles, key (digest of the set) and, where a link is possible, the set."""
     texts = docs.select("doc_id", text_bytes(text).alias("text"))
@@ -137,39 +156,45 @@ def _sets(docs: DataFrame, text: str) -> DataFrame:
                     batch["doc_id"],
                     pa.array(sizes, pa.int64()),
                     pa.array([h and xxhash.xxh3_128_digest(h) for h in held], pa.binary()),
+                    pa.array([h and sketch(s) for h, s in zip(held, sets)], pa.binary()),
                     pa.array(held, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "key", "shingles"],
+                ["doc_id", "n_shingles", "key", "sketch", "shingles"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return written(
-        texts.mapInArrow(compare, f"doc_id {kind}, n_shingles bigint, key binary, shingles binary"), "shingle-sets"
+        texts.mapInArrow(compare, f"doc_id {kind}, n_shingles bigint, key binary, sketch binary, shingles binary"), "shingle-sets"
     )
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose sets have a similarity of 0.75 or more."""
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def could(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            x, y, total = (batch[c].to_pylist() for c in ("x", "y", "total"))
+            keep = [7 * sketches_differ(*row[:2]) <= row[2] for row in zip(x, y, total)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    def are(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 200):
             keep = []
             for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = np.sort(np.concatenate([x, y]))
+                both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * common >= 75 * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("id").alias("a"), F.col("n_shingles").alias("n"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("n_shingles").alias("m"), F.col("shingles").alias("y"))
+    def beside(found: DataFrame, column: str) -> DataFrame:
+        left = sets.select(F.col("id").alias("a"), F.col("n_shingles").alias("n"), F.col(column).alias("x"))
+        right = sets.select(F.col("id").alias("b"), F.col("n_shingles").alias("m"), F.col(column).alias("y"))
+        return found.join(left, "a").join(right, "b")
+
     kind = sets.schema["id"].dataType.simpleString()
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .filter("3 * greatest(n, m) <= 4 * least(n, m)")
-        .select("a", "b", "x", "y")
-        .mapInArrow(check, f"a {kind}, b {kind}")
-    )
+    sized = beside(pairs, "sketch").filter("3 * greatest(n, m) <= 4 * least(n, m)")
+    near = sized.select("a", "b", "x", "y", (F.col("n") + F.col("m")).alias("total")).mapInArrow(could, f"a {kind}, b {kind}")
+    return beside(written(near, "near-pairs"), "shingles").select("a", "b", "x", "y").mapInArrow(are, f"a {kind}, b {kind}")
 
 
 def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -186,7 +211,7 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     member = written(could.select("doc_id", "key").join(copies, "key").select("doc_id", "id").distinct(), "copies")
     chosen = member.filter("doc_id = id").select("id").distinct()
     distinct = written(
-        could.join(chosen, could["doc_id"] == chosen["id"]).select("id", "n_shingles", "shingles").dropDuplicates(["id"]),
+        could.join(chosen, could["doc_id"] == chosen["id"]).select("id", "n_shingles", "sketch", "shingles").dropDuplicates(["id"]),
         "distinct-sets",
     )
 
@@ -207,8 +232,9 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     posts = written(distinct.select("id", "shingles").mapInArrow(post, f"mark bigint, id {kind}"), "fingerprints")
-    heads = posts.groupBy("mark").agg(F.min("id").alias("head"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    met = written(posts.join(heads, "mark"), "meetings")
+    group = Window.partitionBy("mark")
+    met = posts.withColumns({"head": F.min("id").over(group), "last": F.max("id").over(group)})
+    met = written(met.filter("head < last").drop("last"), "meetings")
     # Most sets in a group of near copies link with the one they have most in common with ...
     nearest = (
         met.filter("id <> head")
@@ -221,8 +247,8 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     groups = written(components(links), "groups")
     # ... and only sets of different groups that share a fingerprint are left to compare.
     placed = met.drop("head").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed_marks = placed.groupBy("mark").agg(F.min("component").alias("l"), F.max("component").alias("h")).filter("l <> h")
-    open_ = written(placed.join(mixed_marks.select("mark"), "mark"), "open-meetings")
+    placed = placed.withColumns({"l": F.min("component").over(group), "h": F.max("component").over(group)})
+    open_ = written(placed.filter("l < h").select("mark", "id", "component"), "open-meetings")
     other = open_.select("mark", F.col("id").alias("b"), F.col("component").alias("other"))
     pairs = open_.withColumnRenamed("id", "a").join(other, "mark").filter("a < b and component <> other")
     more = _similar(pairs.select("a", "b").distinct(), distinct)

@@ -2,7 +2,9 @@
 
 import random
 
-from cardrisk.llm.similarity_join import link_classes
+import numpy as np
+
+from cardrisk.llm.similarity_join import link_classes, sketch, sketches_differ
 
 
 def plain(rows):
@@ -54,3 +56,11 @@ def test_rows_without_id_and_repeated_rows(spark):
     got = link_classes(spark.createDataFrame(rows, "doc_id int, text string")).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in got) == [(-1, -1), (3, 3), (4, 3), (4, 3)]
     assert link_classes(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
+def test_sketches_never_overstate_the_difference():
+    rng = np.random.default_rng(2)
+    for size in (1, 30, 33, 500):
+        x = rng.integers(0, 1 << 63, size, np.uint64)
+        y = np.concatenate([x[size // 8 :], rng.integers(0, 1 << 63, size // 4 + 1, np.uint64)])
+        assert sketches_differ(sketch(x), sketch(y)) <= len(np.setxor1d(x, y))
