@@ -7,7 +7,7 @@ import re
 from array import array
 
 #: Words whose ids a process keeps, about 150 bytes each.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 1_500_000
 #: White space around a space: there the tokenizer may join what lies on both sides.
 _LOOSE = re.compile(r" (?<=\s )(?:\s|\Z)")
 
@@ -20,12 +20,12 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Ids of whole texts, the same as the tokenizer's own, from the ids of their words.
 
     A byte-level BPE tokenizer first cuts a text before each space that begins a word
     and never merges across such a cut. So a text's ids are those of its words, each
-    with its space, and the tokenizer only has to see every distinct word. Texts with
+    with its space, and the tokenizer only has to see a word the first time. Texts with
     runs of white space around a space go through the tokenizer whole.
     """
 
@@ -33,39 +33,31 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True
         self.letters = _byte_letters()
-        self.words: dict[str, bytes] = {}
+        self.marks = dict(zip(".,", self._encode([".", ","])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_letters(self, word: str) -> bytes:
-        """Ids of a space and letters, which the tokenizer never cuts: its model takes them at once."""
-        mapped = " " + word if word.isascii() else (" " + word).encode().decode("latin-1")
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(mapped.translate(self.letters))]).tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        known, ends = self.words, dict(zip(".,", self._encode([".", ","])))
-        rest = []
-        for word in words:
-            if word.isalpha():
-                known[word] = self._encode_letters(word)
-            elif word[-1:] in ends and word[:-1].isalpha():  # letters and a mark after them are tokens apart
-                core = known.get(word[:-1]) or known.setdefault(word[:-1], self._encode_letters(word[:-1]))
-                known[word] = core + ends[word[-1]]
-            else:
-                rest.append(word)
-        known.update(zip(rest, self._encode([" " + w for w in rest])))
+    def __missing__(self, word: str) -> bytes:
+        """Ids of a space and the word. Letters alone are never cut: the tokenizer's model takes them at once."""
+        if word.isalpha():
+            mapped = " " + word if word.isascii() else (" " + word).encode().decode("latin-1")
+            found = array("I", [t.id for t in self.tokenizer.model.tokenize(mapped.translate(self.letters))]).tobytes()
+        elif word[-1:] in self.marks and word[:-1].isalpha():  # letters and a mark after them are tokens apart
+            found = self[word[:-1]] + self.marks[word[-1]]
+        else:
+            (found,) = self._encode([" " + word])
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        self[word] = found
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers in the machine's byte order."""
-        split = [None if _LOOSE.search(t) else t.split(" ") for t in texts]
-        seen = set().union(*(s[1:] for s in split if s))
-        if missing := seen.difference(self.words):
-            if len(self.words) + len(missing) > KEPT_WORDS:
-                self.words, missing = {}, seen
-            self._learn(missing)
-        first = self._encode([t if s is None else s[0] for t, s in zip(texts, split)])
-        return [f if s is None else f + b"".join(map(self.words.__getitem__, s[1:])) for f, s in zip(first, split)]
+        split = [[t] if _LOOSE.search(t) else t.split(" ") for t in texts]
+        first = self._encode([words[0] for words in split])
+        return [f + b"".join(map(self.__getitem__, words[1:])) for f, words in zip(first, split)]
