@@ -12,6 +12,8 @@ then each chunk finds its own pieces, in any task.
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,7 +27,8 @@ SPACE = "▁"
 _LITERAL = "\udc81"
 #: Characters in a chunk of a giant document.
 CHUNK = 1 << 15
-KEPT_WORDS = 1_000_000
+#: Words whose ids a process keeps.
+KEPT_WORDS = 600_000
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -54,7 +57,7 @@ class Pieces:
         usual = [score for score, _ in self.known.values() if score > -1e6]
         self.rare = min(usual) - 10.0
         self.longest = max(map(len, self.known))
-        self.words: dict[str, tuple[float, tuple[int, ...]]] = {}
+        self.words: dict[str, bytes] = {}
 
     def steps(self, text: str, start: int = 0, stop: int | None = None) -> tuple[list, list]:
         """Best score of reaching each position from ``start``, and the piece that ends there.
@@ -87,14 +90,13 @@ class Pieces:
             parts.append(ids)
         return [i for ids in reversed(parts) for i in ids]
 
-    def word(self, word: str) -> tuple[float, tuple[int, ...]]:
-        """Score and ids of a text that no piece crosses into or out of."""
+    def word(self, word: str) -> bytes:
+        """Ids, as 32-bit integers, of a text that no piece crosses into or out of."""
         found = self.words.get(word)
         if found is None:
             if len(self.words) >= KEPT_WORDS:
                 self.words.clear()
-            best, last = self.steps(word)
-            found = best[-1], tuple(self.trace(last, 0, len(word)))
+            found = array("i", self.trace(self.steps(word)[1], 0, len(word))).tobytes()
             if len(word) < 64:
                 self.words[word] = found
         return found
@@ -105,10 +107,7 @@ class Pieces:
             words = _UNIT.findall(prepared(text))
         else:
             words = [SPACE + w for w in text.replace(SPACE, _LITERAL).split(" ")]
-        ids: list[int] = []
-        for word in words:
-            ids += (self.words.get(word) or self.word(word))[1]
-        return np.array(ids, np.int32)
+        return np.frombuffer(b"".join(map(self.word, words)), np.int32)
 
     def _cuts(self, chunk: str) -> tuple[int, int] | None:
         """The first and last start of a word in a chunk beyond what the chunk before may cover."""
@@ -119,17 +118,20 @@ class Pieces:
         return first.start(), max(m.start() for m in starts.finditer(chunk, first.start()))
 
     def transfer(self, chunk: str, ahead: str) -> np.ndarray:
-        """The chunk's matrix: characters covered at its start x characters its last piece reaches over its end."""
+        """The chunk's matrix: characters covered at its start x characters its last piece reaches over its end.
+
+        What lies between the chunk's first and last start of a word scores the same in
+        every state, so it is left out.
+        """
         size, width = len(chunk), self.longest
         out = np.full((width, width), -np.inf)
         reach = min(width - 1, len(ahead)) + 1
         cuts = self._cuts(chunk)
         if cuts:
             first, last = cuts
-            middle = sum(self.word(w)[0] for w in _UNIT.findall(chunk[first:last]))
             tail = self.steps(chunk[last:] + ahead, 0, size - last)[0][size - last :][:reach]
             for a in range(width):
-                out[a, :reach] = self.steps(chunk[:first], a)[0][first] + middle + np.array(tail)
+                out[a, :reach] = self.steps(chunk[:first], a)[0][first] + np.array(tail)
         else:
             for a in range(min(width, size + 1)):
                 out[a, :reach] = self.steps(chunk + ahead, a, size)[0][size:][:reach]
@@ -142,8 +144,7 @@ class Pieces:
             return self.trace(self.steps(chunk + ahead, a, size)[1], a, size + b)
         first, last = cuts
         ids = self.trace(self.steps(chunk[:first], a)[1], a, first)
-        for word in _UNIT.findall(chunk[first:last]):
-            ids += self.word(word)[1]
+        ids += np.frombuffer(b"".join(map(self.word, _UNIT.findall(chunk[first:last]))), np.int32).tolist()
         return ids + self.trace(self.steps(chunk[last:] + ahead, 0, size - last)[1], 0, size - last + b)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -188,8 +189,9 @@ def encoded(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     docs = docs.drop("token_ids")
 
     @F.pandas_udf("array<int>")
-    def whole(texts: pd.Series) -> pd.Series:
-        return pd.Series([loaded(model).encode(t) for t in texts], dtype=object)
+    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in _parts(batches):
+            yield pd.Series([loaded(model).encode(t) for t in texts], dtype=object)
 
     short = docs.filter(F.length(value) <= CHUNK).withColumn("token_ids", whole(value))
     giants = docs.filter(F.length(value) > CHUNK)
@@ -240,6 +242,11 @@ def encoded(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     return short.unionByName(giants.join(ids, key == F.col("_key")).drop("_key"))
 
 
+def _parts(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
+    """The same values in smaller parts, so that results don't pile up in memory."""
+    return (batch[i : i + rows] for batch in batches for i in range(0, len(batch), rows))
+
+
 def _inner(text: str) -> str:
     return text.replace(SPACE, _LITERAL).replace(" ", SPACE)
 
@@ -248,7 +255,8 @@ def decoded(docs: DataFrame, model: str, ids: str = "token_ids", to: str = "deco
     """Add the text of the ids as column ``to``; null ids give a null."""
 
     @F.pandas_udf("string")
-    def texts(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if r is None else loaded(model).decode(r.tolist()) for r in rows], dtype=object)
+    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for rows in _parts(batches):
+            yield pd.Series([None if r is None else loaded(model).decode(r.tolist()) for r in rows], dtype=object)
 
     return docs.withColumn(to, texts(F.col(f"`{ids}`")))

@@ -26,8 +26,8 @@ def test_finds_the_best_of_all_ways(vocabulary):
         return max(ways)
 
     for word in ["▁the", "▁station", "▁thingsin", "ation", "▁a.b,"]:
-        score, ids = vocabulary.word(word)
-        assert score == best(word)
+        ids = np.frombuffer(vocabulary.word(word), np.int32)
+        assert vocabulary.steps(word)[0][-1] == best(word)
         assert b"".join(vocabulary.text[i] for i in ids).decode() == word.replace("▁", " ")
 
 
