@@ -53,11 +53,15 @@ def feature_columns(names: list[str] | None = None) -> list[str]:
 
 def fit_scaler(encoded: DataFrame, names: list[str] | None = None) -> SQLTransformer:
     """Standardization with the mean and population std of ``encoded`` (the training rows),
-    frozen as literals in a saveable stage that adds ``s_<name>`` columns."""
+    frozen as literals in a saveable stage that adds ``s_<name>`` columns.
+
+    Amounts go through a signed log first: a few of over a million would otherwise
+    press all others into one spot."""
     cols = feature_columns(names)
+    logged = lambda c: f"signum(`{c}`) * ln(1 + abs(`{c}`))" if c == "f_amount" else f"`{c}`"
     aggs = []
     for i, c in enumerate(cols):
-        aggs += [F.avg(c).alias(f"m{i}"), F.stddev_pop(c).alias(f"s{i}")]
+        aggs += [F.avg(F.expr(logged(c))).alias(f"m{i}"), F.stddev_pop(F.expr(logged(c))).alias(f"s{i}")]
     stats = encoded.agg(*aggs).first()
     exprs = []
     for i, c in enumerate(cols):
@@ -66,7 +70,7 @@ def fit_scaler(encoded: DataFrame, names: list[str] | None = None) -> SQLTransfo
         if s == 0:
             exprs.append(f"CASE WHEN `{c}` IS NULL THEN NULL ELSE 0.0D END AS `{target}`")
         else:
-            exprs.append(f"(`{c}` - CAST('{m!r}' AS DOUBLE)) / CAST('{s!r}' AS DOUBLE) AS `{target}`")
+            exprs.append(f"({logged(c)} - CAST('{m!r}' AS DOUBLE)) / CAST('{s!r}' AS DOUBLE) AS `{target}`")
     return SQLTransformer(statement="SELECT *, " + ", ".join(exprs) + " FROM __THIS__")
 
 

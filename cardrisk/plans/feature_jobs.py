@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardrisk.operators import encoding, ensembles, features, metrics, quality, sampling, uploads
 from cardrisk.operators.current import DEFAULT_RUN, IFOREST_RUN, run_rows
 from cardrisk.plans.inputs import current
-from cardrisk.session import output_path
+from cardrisk.session import job_path
 from cardrisk.sinks.tables import write_table
 from cardrisk.sources import tables
 
@@ -93,7 +93,7 @@ def normalize_amount(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Clean the feed and write it; returns the written table."""
-    target = out or output_path(spark, "tables", "clean_transactions")
+    target = out or job_path(spark, base_dir, "tables", "clean_transactions")
     return write_table(quality.clean_transactions(tables.card_txns(spark, base_dir)), target)
 
 
@@ -101,7 +101,7 @@ def ingest_uploads(spark: SparkSession, base_dir: str, out: str | None = None) -
     """Type the uploaded lines and write them; the per-file issue counts are written
     beside them and never block loading."""
     raw = tables.txn_uploads(spark, base_dir)
-    root = out or output_path(spark, "tables")
+    root = out or job_path(spark, base_dir, "tables")
     write_table(uploads.validate_uploads(raw), f"{root}/upload_issues")
     return write_table(uploads.type_uploads(raw), f"{root}/typed_uploads")
 

@@ -15,7 +15,7 @@ from cardrisk.models.prepare import FEATURE_NAMES, feature_columns, fit_encoder
 from cardrisk.models.supervised import fit_logistic, fit_random_forest, importances, predict_probability
 from cardrisk.operators import metrics, sampling
 from cardrisk.plans.inputs import current
-from cardrisk.session import output_path
+from cardrisk.session import job_path
 from cardrisk.sinks.tables import write_table
 
 FEATURES = feature_columns()
@@ -48,7 +48,7 @@ def logistic_regression_scores(spark: SparkSession, base_dir: str, c: float = 1.
     split = split_labelled(cur, test_size, seed)
     encoder = fit_encoder(cur)
     model = fit_logistic(_training_rows(cur, split), encoder, c=c)
-    model.write().overwrite().save(out or output_path(spark, "models", "logistic_regression"))
+    model.write().overwrite().save(out or job_path(spark, base_dir, "models", "logistic_regression"))
     return _supervised_scores(cur, model, split)
 
 
@@ -58,7 +58,7 @@ def random_forest_scores(spark: SparkSession, base_dir: str, test_size: float =
     split = split_labelled(cur, test_size, seed)
     encoder = fit_encoder(cur)
     model = fit_random_forest(_training_rows(cur, split), encoder, seed=seed)
-    model.write().overwrite().save(out or output_path(spark, "models", "random_forest"))
+    model.write().overwrite().save(out or job_path(spark, base_dir, "models", "random_forest"))
     return _supervised_scores(cur, model, split)
 
 
@@ -76,7 +76,7 @@ def isolation_forest_scores(spark: SparkSession, base_dir: str, contamination: f
     rows = cur.filter(F.col("amount").isNotNull())
     encoder = fit_encoder(rows)
     forest = iforest.fit_isolation_forest(encoder.transform(rows), FEATURES, n_trees, contamination, seed=seed)
-    target = out or output_path(spark, "models", "isolation_forest")
+    target = out or job_path(spark, base_dir, "models", "isolation_forest")
     encoder.write().overwrite().save(f"{target}/encoder")
     forest.save(spark, f"{target}/forest")
     return _iforest_scores(cur, encoder, forest)
@@ -186,17 +186,13 @@ def tune_isolation_forest(spark: SparkSession, base_dir: str, seed: int = 42) ->
     return spark.createDataFrame(out, "contamination double, n_estimators int, flag_rate double, objective double, is_best int")
 
 
-def _model_dir(spark: SparkSession, name: str) -> str:
-    return output_path(spark, "models", name)
-
-
 def train_and_score(spark: SparkSession, base_dir: str, feed: DataFrame | None = None, out: str | None = None,
                     contamination: float = 0.05, n_trees: int = 100, c: float = 1.0, test_size: float = 0.2,
                     seed: int = 42) -> DataFrame:
     """Fit the isolation forest and the logistic regression, score every current row,
     combine the flags, and write the scored table, the models and their test metrics."""
     cur = current(spark, base_dir) if feed is None else feed
-    root = out or _model_dir(spark, "train_and_score")
+    root = out or job_path(spark, base_dir, "models", "train_and_score")
     split = split_labelled(cur, test_size, seed)
     train = _training_rows(cur, split)
     encoder = fit_encoder(train)

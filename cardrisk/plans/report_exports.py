@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import risk_band
 from cardrisk.models.prepare import prepare_features as prepare_model_features
-from cardrisk.operators import analytics, features, metrics, reports, risk
+from cardrisk.operators import analytics, features, metrics, quality, reports, risk
 from cardrisk.operators.current import DEFAULT_RUN
 from cardrisk.plans.inputs import current, scored
 from cardrisk.plans.report_jobs import DEFAULT_GENERATED_AT
-from cardrisk.session import output_path
+from cardrisk.session import job_path
 from cardrisk.sinks.reports import export_report, export_report_csv, export_report_json
 from cardrisk.sinks.tables import write_csv, write_table
 from cardrisk.sources import tables
@@ -49,7 +49,7 @@ def export_high_risk_csv(spark: SparkSession, base_dir: str, min_risk: float = 0
     from cardrisk.plans.dashboard import high_risk_rows
 
     rows = high_risk_rows(spark, base_dir, min_risk, run_id)
-    write_csv(rows, out or output_path(spark, "exports", "high_risk"))
+    write_csv(rows, out or job_path(spark, base_dir, "exports", "high_risk"))
     return rows
 
 
@@ -59,7 +59,7 @@ def export_report_csv_job(spark: SparkSession, base_dir: str, start_date=None, e
     cur = current(spark, base_dir, start_date, end_date)
     summary = reports.report_summary(cur, report_type, generated_at)
     rows = cur.select(*REPORT_COLUMNS)
-    export_report_csv(summary, rows, out or output_path(spark, "exports", "report_csv"))
+    export_report_csv(summary, rows, out or job_path(spark, base_dir, "exports", "report_csv"))
     return rows
 
 
@@ -69,7 +69,7 @@ def export_report_json_job(spark: SparkSession, base_dir: str, start_date=None,
     cur = current(spark, base_dir, start_date, end_date)
     summary = reports.report_summary(cur, report_type, generated_at)
     rows = cur.select(*REPORT_COLUMNS)
-    export_report_json(summary, rows, out or output_path(spark, "exports", "report_json"))
+    export_report_json(summary, rows, out or job_path(spark, base_dir, "exports", "report_json"))
     return rows
 
 
@@ -147,7 +147,7 @@ def build_report(spark: SparkSession, base_dir: str, report_type: str, start_dat
     kind = canonical_report_type(report_type)
     if kind is None:
         raise ValueError(f"unknown report type {report_type!r}")
-    root = out or output_path(spark, "reports", kind.lower().replace(" ", "_").replace("-", "_"))
+    root = out or job_path(spark, base_dir, "reports", kind.lower().replace(" ", "_").replace("-", "_"))
     cur = current(spark, base_dir, start_date, end_date).persist()
     sc = scored(spark, base_dir, run_id, start_date, end_date)
     try:
@@ -195,14 +195,14 @@ def run_report_requests(spark: SparkSession, base_dir: str, generated_at=None) -
 
         # Models are fitted once per run of the requests; every model report reuses the table.
         _IMPORTANCE_CACHE[base_dir] = write_table(
-            feature_importance(spark, base_dir), output_path(spark, "requests", "feature_importance")
+            feature_importance(spark, base_dir), job_path(spark, base_dir, "requests", "feature_importance")
         )
     outcomes = []
     for req in requests:
         kind = canonical_report_type(req["report_type"])
         fmt = (req["export_format"] or "").upper()
         run_id = req["run_id"]
-        path = output_path(spark, "requests", f"request_id={req['request_id']}")
+        path = job_path(spark, base_dir, "requests", f"request_id={req['request_id']}")
         if kind is None:
             status = "unknown report type"
         elif fmt not in ("CSV", "JSON"):
@@ -241,7 +241,7 @@ def dashboard_snapshot(spark: SparkSession, base_dir: str, start_date=None, end_
             "category_amount_heatmap": analytics.category_amount_heatmap(rows),
             "recent_alerts": analytics.recent_alerts(rows, as_of),
         }
-        written = _write_sections(spark, out or output_path(spark, "dashboard"), sections)
+        written = _write_sections(spark, out or job_path(spark, base_dir, "dashboard"), sections)
     finally:
         rows.unpersist()
     return _manifest(spark, written)
@@ -250,7 +250,7 @@ def dashboard_snapshot(spark: SparkSession, base_dir: str, start_date=None, end_
 def risk_analysis_snapshot(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN, min_risk: float = 0.5,
                            out: str | None = None) -> DataFrame:
     """Band the scored rows, profile and rank users and transactions, and export high-risk rows."""
-    root = out or output_path(spark, "risk_analysis")
+    root = out or job_path(spark, base_dir, "risk_analysis")
     rows = scored(spark, base_dir, run_id).withColumn("risk_category", risk_band("risk_score")).persist()
     try:
         sections = {
@@ -276,13 +276,16 @@ def risk_analysis_snapshot(spark: SparkSession, base_dir: str, run_id: str = DEF
 
 
 def build_feature_table(spark: SparkSession, base_dir: str, window_minutes: int = 60, out: str | None = None) -> DataFrame:
-    """Current rows with all general, risk and velocity features, written as one table."""
-    cur = current(spark, base_dir)
+    """Cleaned current rows with all general, risk and velocity features, written as one table.
+
+    The cleaned rows are written first: every feature reads them instead of deduplicating the feed."""
+    cleaned = quality.clean_transactions(current(spark, base_dir))
+    cur = write_table(cleaned, job_path(spark, base_dir, "tables", "clean_current"))
     general = features.extract_features(cur)
     riskf = features.risk_features(cur).drop("hour")
     velocity = features.transaction_velocity(cur, window_minutes)
     table = cur.join(general, "txn_id").join(riskf, "txn_id").join(velocity, "txn_id")
-    return write_table(table, out or output_path(spark, "tables", "features"))
+    return write_table(table, out or job_path(spark, base_dir, "tables", "features"))
 
 
 def prepare_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ write tables put them.
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -66,25 +66,7 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable: reuse the configured folder."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    shared = checkpoint_dir(spark)
-    if not shared:
-        raise RuntimeError("spark.checkpoint.dir is not set")
-    spark.sparkContext.setCheckpointDir(shared)
-    return shared
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(strip_scheme(path))
+def job_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """Where a job over the tables of ``base_dir`` writes: each input folder has outputs of its own."""
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return output_path(spark, *parts, tag)

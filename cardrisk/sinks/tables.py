@@ -20,8 +20,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV files with a header row and no index column; nulls as empty fields."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""').option(
+    """CSV files with a header row and no index column; nulls as empty fields, text with its outer spaces."""
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(**spaces).option("header", True).option("nullValue", "").option("emptyValue", '""').option(
         "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
     ).csv(path)
 

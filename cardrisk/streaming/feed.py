@@ -8,37 +8,33 @@ attempt instead of adding to it. Each query runs with
 is how a scheduler would run it; a long-running deployment swaps in
 ``processingTime``.
 
-State that grows with the feed (the txn_ids already counted) is a table
-partitioned by arrival day, and each batch reads only the days within
-``lateness`` of its own arrivals.
+State that grows with the feed (the txn_ids already counted) is a table of ids,
+to which each batch adds its own.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardrisk.operators.current import DEFAULT_RUN, run_rows
-from cardrisk.session import output_path
+from cardrisk.session import job_path
 from cardrisk.sources.tables import CARD_TXNS_SCHEMA, TXN_COLUMNS
 
-DEFAULT_LATENESS_DAYS = 31
-
 
 def read_feed_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The card feed as a stream with its fixed schema."""
-    reader = spark.readStream.schema(CARD_TXNS_SCHEMA).option("pathGlobFilter", "card_txns.parquet")
+    """The card feed as a stream with its fixed schema, be the table one file or a folder of them.
+
+    A pattern that only fits the table lets Spark take either."""
+    reader = spark.readStream.schema(CARD_TXNS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/card_txns.parque[t]")
 
 
 def stream_root(spark: SparkSession, job: str, base_dir: str) -> str:
     """Output and checkpoint folder of one job over one feed location."""
-    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return output_path(spark, "streams", job, tag)
+    return job_path(spark, base_dir, "streams", job)
 
 
 def _run(stream: DataFrame, checkpoint: str, batch_fn=None, sink: str | None = None) -> None:
@@ -70,21 +66,26 @@ def _commit(spark: SparkSession, root: str, batch_id: int) -> None:
 # --- stream_ingest_feed -------------------------------------------------------------------------
 
 
-def stream_ingest_feed(spark: SparkSession, base_dir: str, lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
+def stream_ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append each distinct delivered row once to a table that survives restarts.
 
-    Copies share (txn_id, ingested_at); ``dropDuplicatesWithinWatermark`` keeps
-    one of them while the watermark on arrival time bounds the state.
+    Copies share (txn_id, ingested_at), so a batch is compared with the rows written
+    earlier for its own arrival days, however late it comes.
     """
     root = stream_root(spark, "ingest_feed", base_dir)
-    feed = read_feed_stream(spark, base_dir).withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-    distinct = (
-        feed.withWatermark("_arrival", f"{lateness_days} days")
-        .dropDuplicatesWithinWatermark(["txn_id", "ingested_at"])
-        .select(*TXN_COLUMNS)
-    )
-    _run(distinct, f"{root}/checkpoint", sink=f"{root}/table")
-    return spark.read.parquet(f"{root}/table")
+    schema = f"{CARD_TXNS_SCHEMA.toDDL()}, arrival_day date, batch bigint"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["txn_id", "ingested_at"]).withColumn("arrival_day", F.to_date("ingested_at")).persist()
+        days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
+        known = _read_or_empty(batch.sparkSession, f"{root}/table", schema)
+        known = known.filter(F.col("arrival_day").isin(days) & (F.col("batch") != batch_id))
+        fresh = rows.join(known.select("txn_id", "ingested_at"), ["txn_id", "ingested_at"], "left_anti")
+        fresh.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{root}/table/batch={batch_id}")
+        rows.unpersist()
+
+    _run(read_feed_stream(spark, base_dir), f"{root}/checkpoint", append)
+    return _read_or_empty(spark, f"{root}/table", schema).select(*TXN_COLUMNS)
 
 
 # --- upsert_current_transactions ------------------------------------------------------------------
@@ -138,26 +139,17 @@ def read_current_snapshot(spark: SparkSession, root: str) -> DataFrame:
 # --- first arrivals shared by alerts and KPIs ----------------------------------------------------
 
 
-def first_arrivals(batch: DataFrame, seen_root: str, batch_id: int, lateness_days: int) -> DataFrame:
+def first_arrivals(batch: DataFrame, seen_root: str, batch_id: int) -> DataFrame:
     """Rows of txn_ids first seen in this batch, each by its earliest-arriving version.
 
-    Seen ids are stored per batch, partitioned by arrival day; only days within
-    ``lateness_days`` of this batch's arrivals are read back.
+    Seen ids are stored per batch; a redelivery is known however late it comes.
     """
     session = batch.sparkSession
     earliest = Window.partitionBy("txn_id").orderBy(F.col("ingested_at").asc())
     firsts = batch.withColumn("_rn", F.row_number().over(earliest)).filter(F.col("_rn") == 1).drop("_rn")
-    firsts = firsts.persist()
-    low = firsts.agg(F.min("ingested_at").alias("m")).first()["m"]
-    seen = _read_or_empty(session, seen_root, "txn_id bigint, day date, batch bigint")
-    if low is not None:
-        horizon = F.date_sub(F.lit(low).cast("date"), lateness_days)
-        seen = seen.filter((F.col("day") >= horizon) & (F.col("batch") < batch_id))
+    seen = _read_or_empty(session, seen_root, "txn_id bigint, batch bigint").filter(F.col("batch") < batch_id)
     fresh = firsts.join(seen.select("txn_id"), "txn_id", "left_anti").persist()
-    fresh.select("txn_id", F.to_date("ingested_at").alias("day")).write.mode("overwrite").partitionBy("day").parquet(
-        f"{seen_root}/batch={batch_id}"
-    )
-    firsts.unpersist()
+    fresh.select("txn_id").write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id}")
     return fresh
 
 
@@ -166,14 +158,13 @@ def first_arrivals(batch: DataFrame, seen_root: str, batch_id: int, lateness_day
 ROW_DEPENDENT_FEATURES = {"transaction_velocity", "minutes_since_last", "is_rapid_transaction", "location_frequency"}
 
 
-def stream_alerts(spark: SparkSession, base_dir: str, model_root: str | None = None,
-                  lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
+def stream_alerts(spark: SparkSession, base_dir: str, model_root: str | None = None) -> DataFrame:
     """Score arriving transactions with the saved model and append the flagged ones as alerts."""
     import json
 
     from cardrisk.plans import model_jobs
 
-    model_root = model_root or output_path(spark, "models", "train_and_score")
+    model_root = model_root or job_path(spark, base_dir, "models", "train_and_score")
     try:
         meta = json.loads(spark.read.json(f"{model_root}/meta").first()["meta"])
     except Exception:
@@ -186,7 +177,7 @@ def stream_alerts(spark: SparkSession, base_dir: str, model_root: str | None = N
     root = stream_root(spark, "alerts", base_dir)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_arrivals(batch, f"{root}/seen", batch_id, lateness_days)
+        fresh = first_arrivals(batch, f"{root}/seen", batch_id)
         scored = model_jobs.score_rows(fresh, models)
         alerts = fresh.join(scored.filter(F.col("predicted_fraud") == 1), "txn_id").select(
             "txn_id", "user_id", "amount", "timestamp", "risk_score"
@@ -219,8 +210,7 @@ def _latest_totals(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.parquet(f"{root}/totals/batch={last}")
 
 
-def stream_alert_counts(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN,
-                        lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
+def stream_alert_counts(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
     """Flagged transactions per sliding one-hour window (every 5 minutes) of event time."""
     from cardrisk.sources import tables
 
@@ -228,7 +218,7 @@ def stream_alert_counts(spark: SparkSession, base_dir: str, run_id: str = DEFAUL
     root = stream_root(spark, f"alert_counts_{run_id}", base_dir)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_arrivals(batch, f"{root}/seen", batch_id, lateness_days)
+        fresh = first_arrivals(batch, f"{root}/seen", batch_id)
         flagged = fresh.filter(F.col("timestamp").isNotNull()).join(flags, "txn_id")
         windows = flagged.select(F.window(F.col("timestamp"), "1 hour", "5 minutes").alias("w")).select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")
@@ -241,12 +231,12 @@ def stream_alert_counts(spark: SparkSession, base_dir: str, run_id: str = DEFAUL
     return _latest_totals(spark, root, "window_start timestamp_ntz, window_end timestamp_ntz, flagged_count bigint")
 
 
-def stream_daily_kpis(spark: SparkSession, base_dir: str, lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
+def stream_daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily count, amount and labelled fraud, kept current as the feed arrives."""
     root = stream_root(spark, "daily_kpis", base_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_arrivals(batch, f"{root}/seen", batch_id, lateness_days)
+        fresh = first_arrivals(batch, f"{root}/seen", batch_id)
         delta = (
             fresh.filter(F.col("timestamp").isNotNull())
             .groupBy(F.to_date("timestamp").alias("txn_date"))

@@ -5,12 +5,14 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardrisk.models import isolation_forest as iforest
 from cardrisk.operators import analytics, uploads
 from cardrisk.operators.current import current_transactions
+from cardrisk.plans import model_jobs
 from cardrisk.sources import tables
 from cardrisk.streaming import feed
 
@@ -104,3 +106,29 @@ def test_alert_view_edges(spark):
 
 def test_test_data_dir_is_set():
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_streams_read_all_files_whenever_they_come(stream_spark, sf001):
+    """The feed arrives in three steps, the oldest rows last, with a restart between the steps."""
+    spark = stream_spark
+    base = tempfile.mkdtemp(prefix="feed-")
+    rows = tables.card_txns(spark, sf001)
+    tables.risk_scores(spark, sf001).write.parquet(f"{base}/risk_scores.parquet")
+    for low, high in (("2026-04-20", "2026-05-10"), ("2026-05-10", "2027-01-01"), ("2000-01-01", "2026-04-20")):
+        part = rows.filter((F.col("ingested_at") >= F.lit(low).cast("timestamp_ntz")) & (F.col("ingested_at") < F.lit(high).cast("timestamp_ntz")))
+        part.write.mode("append").parquet(f"{base}/card_txns.parquet")
+        written = feed.stream_ingest_feed(spark, base)
+        newest = feed.upsert_current_transactions(spark, base)
+        daily = feed.stream_daily_kpis(spark, base)
+    assert written.count() == rows.dropDuplicates(["txn_id", "ingested_at"]).count()
+    now = current_transactions(rows)
+    assert newest.count() == now.count() and newest.exceptAll(now).count() == 0
+    dated = rows.filter("timestamp is not null").select("txn_id").distinct().count()
+    assert abs(daily.agg(F.sum("transaction_count")).first()[0] - dated) <= 0.005 * dated
+
+
+def test_logistic_regression_ranks_held_out_frauds(spark, sf001):
+    scores = model_jobs.logistic_regression_scores(spark, sf001).filter("is_test = 1 and probability is not null")
+    labels = current_transactions(tables.card_txns(spark, sf001)).select("txn_id", F.col("is_fraud").cast("double").alias("label"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scores.join(labels, "txn_id"))
+    assert area >= 0.75
