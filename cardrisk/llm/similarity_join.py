@@ -6,8 +6,10 @@
 2. The hash range of shingles is cut into more segments than two similar sets can
    differ in, so they agree on a whole segment (pigeonhole). Sets meet by the
    fingerprints of their segments, within a band of sizes.
-3. Candidates are compared shingle by shingle. Sets that already hang together are
-   not compared again, so a large group of near copies doesn't cost all its pairs.
+3. Each set is compared with the most typical set it meets. Sets that hang together
+   then are not compared again, so a large group of near copies doesn't cost all its
+   pairs. Of the other meetings only those leave the join whose short sketches allow a
+   link; they are compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ SHINGLE = 5
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Ratio of the largest to the smallest set in a band of sizes.
 BAND = 1.25
+#: Words of 64 bits in the short sketch that the join on fingerprints itself compares.
+SHORT = 8
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -111,13 +115,13 @@ def fingerprints(hashes: np.ndarray) -> np.ndarray:
     return _distinct(np.concatenate(out))
 
 
-def sketch(hashes: np.ndarray) -> bytes:
-    """Parity of the number of shingles in each of at least 2n buckets, a power of two of them.
+def sketch(hashes: np.ndarray, buckets: int = 0) -> bytes:
+    """Parity of the number of shingles in each bucket, of which there are a power of two, at least 2n unless given.
 
     Two sketches differ in no more bits than the sets in shingles, which rules out most
     pairs at a small part of the sets' size.
     """
-    buckets = 1 << max(6, int(2 * len(hashes) - 1).bit_length())
+    buckets = buckets or 1 << max(6, int(2 * len(hashes) - 1).bit_length())
     counts = np.bincount((hashes & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
     return np.packbits((counts & 1).astype(bool)).tobytes()
 
@@ -131,7 +135,7 @@ def sketches_differ(x: bytes, y: bytes) -> int:
 
 
 def _sets(docs: DataFrame, text: str) -> DataFrame:
-    """Per row doc_id, n_shingles, key (digest of the set) and, where a link is possible, the set."""
+    """Per row doc_id, n_shingles, key (digest of the set) and, where a link is possible, the set and its sketches."""
     texts = docs.select("doc_id", text_bytes(text).alias("text"))
     own = lambda batch: [shingles(t) for t in batch["text"].to_pylist()]
     # Half of all shingles shows well enough how many a document has for itself.
@@ -157,15 +161,18 @@ def _sets(docs: DataFrame, text: str) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     pa.array([h and xxhash.xxh3_128_digest(h) for h in held], pa.binary()),
                     pa.array([h and sketch(s) for h, s in zip(held, sets)], pa.binary()),
+                    pa.array(
+                        [h and np.frombuffer(sketch(s, 64 * SHORT), np.int64) for h, s in zip(held, sets)],
+                        pa.list_(pa.int64()),
+                    ),
                     pa.array(held, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "key", "sketch", "shingles"],
+                ["doc_id", "n_shingles", "key", "sketch", "short", "shingles"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return written(
-        texts.mapInArrow(compare, f"doc_id {kind}, n_shingles bigint, key binary, sketch binary, shingles binary"), "shingle-sets"
-    )
+    columns = f"doc_id {kind}, n_shingles bigint, key binary, sketch binary, short array<bigint>, shingles binary"
+    return written(texts.mapInArrow(compare, columns), "shingle-sets")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -211,7 +218,7 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     member = written(could.select("doc_id", "key").join(copies, "key").select("doc_id", "id").distinct(), "copies")
     chosen = member.filter("doc_id = id").select("id").distinct()
     distinct = written(
-        could.join(chosen, could["doc_id"] == chosen["id"]).select("id", "n_shingles", "sketch", "shingles").dropDuplicates(["id"]),
+        could.join(chosen, could["doc_id"] == chosen["id"]).select("id", "n_shingles", "sketch", "short", "shingles").dropDuplicates(["id"]),
         "distinct-sets",
     )
 
@@ -226,16 +233,20 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
             found = marks_of(batch)
             rows, marks = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)
             meets = shared.repeated(marks)
+            alone = np.bincount(rows[~meets], minlength=len(found))
+            rows = rows[meets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(marks[meets].view(np.int64)), batch["id"].take(pa.array(rows[meets]))], ["mark", "id"]
+                [pa.array(marks[meets].view(np.int64)), batch["id"].take(pa.array(rows)), pa.array(alone[rows], pa.int64())],
+                ["mark", "id", "alone"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    posts = written(distinct.select("id", "shingles").mapInArrow(post, f"mark bigint, id {kind}"), "fingerprints")
+    posts = written(distinct.select("id", "shingles").mapInArrow(post, f"mark bigint, id {kind}, alone bigint"), "fingerprints")
     group = Window.partitionBy("mark")
-    met = posts.withColumns({"head": F.min("id").over(group), "last": F.max("id").over(group)})
-    met = written(met.filter("head < last").drop("last"), "meetings")
-    # Most sets in a group of near copies link with the one they have most in common with ...
+    # The head of a meeting is the set with the fewest fingerprints of its own: the text that the others are copies of.
+    heads = {"head": F.min(F.struct("alone", "id")).over(group)["id"], "first": F.min("id").over(group), "last": F.max("id").over(group)}
+    met = written(posts.withColumns(heads).filter("first < last").select("mark", "id", "head"), "meetings")
+    # Most sets in a group of near copies link with the head they have most in common with ...
     nearest = (
         met.filter("id <> head")
         .groupBy("id", "head")
@@ -245,13 +256,19 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     links = written(_similar(nearest, distinct), "links")
     groups = written(components(links), "groups")
-    # ... and only sets of different groups that share a fingerprint are left to compare.
+    # ... and only sets of different groups that share a fingerprint are left to compare, first by their short sketches.
     placed = met.drop("head").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = placed.withColumns({"l": F.min("component").over(group), "h": F.max("component").over(group)})
-    open_ = written(placed.filter("l < h").select("mark", "id", "component"), "open-meetings")
-    other = open_.select("mark", F.col("id").alias("b"), F.col("component").alias("other"))
-    pairs = open_.withColumnRenamed("id", "a").join(other, "mark").filter("a < b and component <> other")
-    more = _similar(pairs.select("a", "b").distinct(), distinct)
+    open_ = placed.filter("l < h").select("mark", "id", "component").join(distinct.select("id", "n_shingles", "short"), "id")
+    open_ = written(open_, "open-meetings")
+    one, other = open_.alias("one"), open_.alias("other")
+    differ = sum(F.bit_count(F.col("one.short")[k].bitwiseXOR(F.col("other.short")[k])) for k in range(SHORT))
+    pairs = one.join(
+        other,
+        F.expr("one.mark = other.mark and one.id < other.id and one.component <> other.component")
+        & (7 * differ <= F.col("one.n_shingles") + F.col("other.n_shingles")),
+    )
+    more = _similar(pairs.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct(), distinct)
     groups = components(links.unionByName(more))
     classes = member.join(groups, "id", "left").select(
         F.col("doc_id").alias("_id"), F.coalesce("component", "id").alias("component_id")
