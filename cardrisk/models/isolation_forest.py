@@ -1,10 +1,8 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) on Spark.
 
-* Sample: each tree gets ``psi = min(256, n)`` distinct rows. The
-  ``trees * psi`` rows with the smallest seeded hash are taken with a
-  distributed top-n and dealt round-robin to the trees; a table smaller than
-  that is crossed with the tree ids and each tree keeps its own ``psi``
-  smallest hashes. The sample is bounded (at most ``trees * psi`` rows).
+* Sample: each tree gets ``psi = min(256, n)`` distinct rows, which depend on
+  the seed and the tree's number alone. So the first trees of a large forest are
+  those of a smaller one. The sample is bounded (at most ``trees * psi`` rows).
 * Grow: ``groupBy(tree).applyInPandas`` grows every tree in its own task, with
   a generator seeded by (seed, tree). A node splits on a random non-constant
   feature at a uniform point between its minimum and maximum, down to depth
@@ -179,16 +177,16 @@ class IsolationForestModel:
 
 
 def _sample(rows: DataFrame, n: int, trees: int, psi: int, seed: int) -> DataFrame:
-    if n >= trees * psi:
-        key = F.xxhash64(F.lit(seed), F.col("txn_id"))
-        top = rows.orderBy(key, F.col("txn_id")).limit(trees * psi)
-        order = Window.orderBy(F.xxhash64(F.lit(seed), F.col("txn_id")), F.col("txn_id"))
-        # The window sees the bounded sample only (trees * psi rows).
-        return top.withColumn("tree", (F.pmod(F.row_number().over(order) - 1, F.lit(trees))).cast("int"))
-    tree_ids = rows.sparkSession.range(trees).select(F.col("id").cast("int").alias("tree"))
-    crossed = rows.crossJoin(F.broadcast(tree_ids))
-    per_tree = Window.partitionBy("tree").orderBy(F.xxhash64(F.lit(seed), F.col("tree"), F.col("txn_id")), F.col("txn_id"))
-    return crossed.withColumn("_k", F.row_number().over(per_tree)).filter(F.col("_k") <= psi).drop("_k")
+    """For each tree the ``psi`` rows with the smallest hashes of (seed, tree, txn_id).
+
+    Only hashes below a cut that some more than ``psi`` of ``n`` rows pass are ranked.
+    """
+    share = min(1.0, (2 * psi + 100) / n)
+    cut = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    key = lambda tree: F.xxhash64(F.lit(seed), tree, F.col("txn_id"))
+    drawn = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: key(tree) <= F.lit(cut))
+    first = Window.partitionBy("tree").orderBy(key(F.col("tree")), "txn_id")
+    return rows.withColumn("tree", F.explode(drawn)).withColumn("_k", F.row_number().over(first)).filter(F.col("_k") <= psi).drop("_k")
 
 
 def fit_isolation_forest(

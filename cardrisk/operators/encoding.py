@@ -13,23 +13,23 @@ def text_of(column: str):
     return F.coalesce(F.col(column).cast("string"), F.lit(NULL_TEXT))
 
 
-def code_table(df: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
+def code_table(df: DataFrame, column: str, ranges: int = 256) -> DataFrame:
     """(value text, code): code = number of distinct texts sorting before it (binary order).
 
-    The distinct texts are range-partitioned and sorted; each range's offset is
-    the size of all earlier ranges (a table with one row per range), so no task
-    sees more than one range, however many distinct values there are.
+    The distinct texts are cut into ranges at a bounded sample of them. Each range is
+    sorted on its own and starts at the size of all earlier ranges (a table with one
+    row per range), so no task sees more than one range, however many texts there are.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = df.select(text_of(column).alias("_text")).distinct()
-    ranged = distinct.repartitionByRange(parts, "_text").withColumn("_pid", F.spark_partition_id())
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
-    )
-    inside = Window.partitionBy("_pid").orderBy("_text")
-    return ranged.join(F.broadcast(offsets), "_pid").select(
+    sample = [r[0] for r in distinct.orderBy(F.xxhash64("_text"), "_text").limit(16 * ranges).collect()]
+    sample.sort(key=str.encode)
+    cuts = F.array(*[F.lit(text) for text in sample[:: max(1, len(sample) // ranges)]]).cast("array<string>")
+    ranged = distinct.withColumn("_range", F.size(F.filter(cuts, lambda cut: cut <= F.col("_text"))))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_range").orderBy("_text")
+    return ranged.join(F.broadcast(offsets), "_range").select(
         F.col("_text").alias("value"), (F.col("_off") + F.row_number().over(inside) - 1).cast("int").alias("code")
     )
 

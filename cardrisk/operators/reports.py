@@ -1,9 +1,9 @@
 """Report aggregations: executive figures, descriptions, correlations, daily and hourly statistics.
 
-Quartiles are exact with linear interpolation between order statistics
-(``percentile``). Its buffer holds one entry per distinct value, not per row,
-and is merged across partitions; ``exact=False`` switches to
-``percentile_approx`` for columns with very many distinct values.
+Quartiles are exact, with linear interpolation between order statistics. Those of
+amounts are picked from sorted ranges of values, so no task holds all of them;
+``exact=False`` switches to ``percentile_approx``. Daily figures have one value a
+day and use ``percentile``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import count_if, hour_of, pct, ratio, sum_or_zero, weekday_of
+from cardrisk.operators.quantiles import exact_percentiles
 
 DESCRIBE_COLUMNS = ["count", "mean", "std", "min", "q25", "median", "q75", "max"]
 
@@ -24,14 +25,17 @@ def _quartiles(c: Column, exact: bool) -> Column:
 
 
 def describe_aggs(c: str | Column, exact: bool = True) -> list[Column]:
-    """count, mean, sample std, min, quartiles and max of the non-null values of ``c``."""
+    """count, mean, sample std, min, max and quartiles of the non-null values of ``c``."""
     x = F.col(c) if isinstance(c, str) else c
+    return [*_moments(x), _quartiles(x, exact).alias("_q")]
+
+
+def _moments(x: Column) -> list[Column]:
     return [
         F.count(x).alias("count"),
         F.avg(x).alias("mean"),
         F.stddev_samp(x).alias("std"),
         F.min(x).cast("double").alias("min"),
-        _quartiles(x, exact).alias("_q"),
         F.max(x).cast("double").alias("max"),
     ]
 
@@ -51,16 +55,20 @@ def _finish_describe(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def describe_amount(current: DataFrame, exact: bool = True) -> DataFrame:
-    return _finish_describe(current.agg(*describe_aggs("amount", exact)), [])
+    return _describe_amounts(current, [], exact)
 
 
 def describe_amount_by_fraud(scored: DataFrame, exact: bool = True) -> DataFrame:
-    agg = (
-        scored.filter(F.col("predicted_fraud").isNotNull() & F.col("amount").isNotNull())
-        .groupBy("predicted_fraud")
-        .agg(*describe_aggs("amount", exact))
-    )
-    return _finish_describe(agg, ["predicted_fraud"])
+    rows = scored.filter(F.col("predicted_fraud").isNotNull() & F.col("amount").isNotNull())
+    return _describe_amounts(rows, ["predicted_fraud"], exact)
+
+
+def _describe_amounts(rows: DataFrame, keys: list[str], exact: bool) -> DataFrame:
+    if not exact:
+        return _finish_describe(rows.groupBy(*keys).agg(*describe_aggs("amount", exact)), keys)
+    moments = rows.groupBy(*keys).agg(*_moments(F.col("amount")))
+    quartiles = exact_percentiles(rows, "amount", [0.25, 0.5, 0.75], keys).withColumnRenamed("percentiles", "_q")
+    return _finish_describe(moments.join(quartiles, keys) if keys else moments.crossJoin(quartiles), keys)
 
 
 def executive_summary(current: DataFrame) -> DataFrame:
