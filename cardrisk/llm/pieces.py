@@ -1,17 +1,14 @@
-"""Encode texts into the pieces of a SentencePiece vocabulary with the highest total score, and decode them.
+"""Encode texts into the ids that a SentencePiece vocabulary gives them, and decode them.
 
-Finding the best pieces is a walk through the text in (max, +) arithmetic. No piece
-goes on over the start of a word, so most of a text is looked up word by word. A
-giant document is cut into chunks at fixed places. What a chunk does to the score
-is a matrix: from each number of its first characters that the chunk before may
-have covered, to each number of characters by which its last piece may reach over
-its end. These matrices combine associatively, which gives the state at every cut;
-then each chunk finds its own pieces, in any task.
+The pieces are the library's own: it applies the vocabulary's merges in their order.
+No piece goes on over the start of a word, so most of a text is looked up word by
+word, and the library only has to see a word the first time. A giant document is cut
+where no piece holds the characters on both sides. No merge crosses such a place, so
+each part can be encoded by itself, in any task.
 """
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,13 +20,14 @@ from pyspark.sql import functions as F
 
 #: Stands for a space in pieces; the character itself is encoded by its bytes.
 SPACE = "▁"
-#: Stands for that character inside this module: no valid text holds it.
+#: Stands for that character where spaces are marked: no valid text holds it.
 _LITERAL = "\udc81"
-#: Characters in a chunk of a giant document.
+#: A character that no piece holds.
+_GUARD = "\x00"
+#: Characters from which a document counts as a giant, and about as many in each of its parts.
 CHUNK = 1 << 15
-#: Words whose ids a process keeps.
+#: Words whose ids a process keeps, besides those of the texts at hand.
 KEPT_WORDS = 600_000
-_UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class Pieces:
@@ -54,124 +52,60 @@ class Pieces:
                 self.text.append(piece.replace(SPACE, " ").encode())
         if any(SPACE in piece.lstrip(SPACE) for piece in self.known):
             raise ValueError("pieces that go on over the start of a word are not supported")
-        usual = [score for score, _ in self.known.values() if score > -1e6]
-        self.rare = min(usual) - 10.0
+        if any(_GUARD in piece for piece in self.known):
+            raise ValueError("pieces that hold a null character are not supported")
+        self.model, self.before = model, len(model.encode(_GUARD))
         self.longest = max(map(len, self.known))
+        self.inside = {p[i : i + 2].replace(SPACE, " ") for p in self.known for i in range(len(p) - 1)}
         self.words: dict[str, bytes] = {}
 
-    def steps(self, text: str, start: int = 0, stop: int | None = None) -> tuple[list, list]:
-        """Best score of reaching each position from ``start``, and the piece that ends there.
-
-        Pieces begin before ``stop`` and may end after it. A character that is no piece
-        costs ten more than the worst piece and is written as bytes.
-        """
-        size, stop = len(text), len(text) if stop is None else stop
-        best, last = [-np.inf] * (size + 1), [None] * (size + 1)
-        best[start] = 0.0
-        known = self.known
-        for i in range(start, stop):
-            so_far = best[i]
-            if so_far == -np.inf:
-                continue
-            if text[i] not in known and so_far + self.rare > best[i + 1]:
-                char = b"\xe2\x96\x81" if text[i] == _LITERAL else text[i].encode("utf-8", "surrogatepass")
-                best[i + 1], last[i + 1] = so_far + self.rare, (i, tuple(self.bytes[b] for b in char))
-            for end in range(i + 1, min(size, i + self.longest) + 1):
-                found = known.get(text[i:end])
-                if found and so_far + found[0] > best[end]:
-                    best[end], last[end] = so_far + found[0], (i, found[1])
-        return best, last
-
-    @staticmethod
-    def trace(last: list, start: int, end: int) -> list[int]:
-        parts = []
-        while end > start:
-            end, ids = last[end]
-            parts.append(ids)
-        return [i for ids in reversed(parts) for i in ids]
-
-    def word(self, word: str) -> bytes:
-        """Ids, as 32-bit integers, of a text that no piece crosses into or out of."""
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) >= KEPT_WORDS:
-                self.words.clear()
-            found = array("i", self.trace(self.steps(word)[1], 0, len(word))).tobytes()
-            if len(word) < 64:
-                self.words[word] = found
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts that are no giants."""
+        # Pieces may join spaces next to each other.
+        loose = lambda t: "  " in t or SPACE in t or t[:1] == " " or t[-1:] == " "
+        split = [None if loose(t) else t.split(" ") for t in texts]
+        words = self.words
+        if len(words) > KEPT_WORDS:
+            words.clear()
+        new = list(set().union(*filter(None, split)).difference(words))
+        words.update(zip(new, (array("i", ids).tobytes() for ids in self.model.encode(new, num_threads=1))))
+        found = [
+            self.part(" " * bool(t) + t) if own is None else np.frombuffer(b"".join(map(words.__getitem__, own)), np.int32)
+            for t, own in zip(texts, split)
+        ]
+        for word in new:
+            if len(word) >= 64:
+                del words[word]
         return found
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text that is no giant."""
-        if "  " in text or text[:1] == " " or text[-1:] == " ":
-            words = _UNIT.findall(prepared(text))
-        else:
-            words = [SPACE + w for w in text.replace(SPACE, _LITERAL).split(" ")]
-        return np.frombuffer(b"".join(map(self.word, words)), np.int32)
-
-    def _cuts(self, chunk: str) -> tuple[int, int] | None:
-        """The first and last start of a word in a chunk beyond what the chunk before may cover."""
-        starts = re.compile(f"(?<=[^{SPACE}]){SPACE}")
-        first = starts.search(chunk, self.longest)
-        if not first:
-            return None
-        return first.start(), max(m.start() for m in starts.finditer(chunk, first.start()))
+    def part(self, part: str) -> np.ndarray:
+        """Ids of a part of a text, without a space put before it.
 
-    def transfer(self, chunk: str, ahead: str) -> np.ndarray:
-        """The chunk's matrix: characters covered at its start x characters its last piece reaches over its end.
-
-        What lies between the chunk's first and last start of a word scores the same in
-        every state, so it is left out.
+        The library takes the mark for spaces in a text for a space. Here it is written as
+        bytes, so that it comes back.
         """
-        size, width = len(chunk), self.longest
-        out = np.full((width, width), -np.inf)
-        reach = min(width - 1, len(ahead)) + 1
-        cuts = self._cuts(chunk)
-        if cuts:
-            first, last = cuts
-            tail = self.steps(chunk[last:] + ahead, 0, size - last)[0][size - last :][:reach]
-            for a in range(width):
-                out[a, :reach] = self.steps(chunk[:first], a)[0][first] + np.array(tail)
-        else:
-            for a in range(min(width, size + 1)):
-                out[a, :reach] = self.steps(chunk + ahead, a, size)[0][size:][:reach]
-        return out
-
-    def between(self, chunk: str, ahead: str, a: int, b: int) -> list[int]:
-        """The chunk's ids, its first ``a`` characters being covered and its last piece reaching ``b`` over its end."""
-        size, cuts = len(chunk), self._cuts(chunk)
-        if not cuts:
-            return self.trace(self.steps(chunk + ahead, a, size)[1], a, size + b)
-        first, last = cuts
-        ids = self.trace(self.steps(chunk[:first], a)[1], a, first)
-        ids += np.frombuffer(b"".join(map(self.word, _UNIT.findall(chunk[first:last]))), np.int32).tolist()
-        return ids + self.trace(self.steps(chunk[last:] + ahead, 0, size - last)[1], 0, size - last + b)
+        ids: list[int] = []
+        for i, own in enumerate(part.split(SPACE)):
+            if i:
+                ids += (self.bytes[b] for b in SPACE.encode())
+            ids += self.model.encode(_GUARD + own)[self.before :]
+        return np.array(ids, np.int32)
+
+    def parts(self, text: str) -> list[str]:
+        """A text, with a space put before it, in parts whose ids make up those of the text."""
+        text, found, start = " " + text, [], 0
+        while start < len(text):
+            end = start + CHUNK
+            while end < len(text) and text[end - 1 : end + 1] in self.inside:
+                end += 1
+            found.append(text[start:end])
+            start = end
+        return found
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-def prepared(text: str) -> str:
-    """A text as pieces see it: spaces marked, and one more before the first word."""
-    return SPACE + text.replace(SPACE, _LITERAL).replace(" ", SPACE)
-
-
-def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """What two neighbouring stretches do together. Associative: (max, +) matrix product."""
-    return np.max(first[:, :, None] + second[None, :, :], axis=1)
-
-
-def states(matrices: list[np.ndarray]) -> list[int]:
-    """How many characters are covered at the start of each chunk, and 0 at the end of the text."""
-    so_far = [matrices[0]]
-    for matrix in matrices[1:-1]:
-        so_far.append(combine(so_far[-1][:1], matrix))
-    found = [0]
-    for before, matrix in zip(reversed(so_far), reversed(matrices[1:])):
-        found.append(int(np.argmax(before[0] + matrix[:, found[-1]])))
-    return [0, *reversed(found)]
-
-
 @lru_cache(maxsize=2)
 def loaded(file: str) -> Pieces:
     """The vocabulary, once for each process."""
@@ -181,9 +115,9 @@ def loaded(file: str) -> Pieces:
 def encoded(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` (array of int) to ``docs``, in place of a column of this name.
 
-    The ids of a text are those of the pieces with the highest total score after a
-    space is put before it; :func:`decoded` gives the text back exactly. A null text is
-    encoded as an empty one. Rows keep their other columns, repeated rows included.
+    The ids are those of ``SentencePieceProcessor.encode``, but for the character "▁":
+    its bytes are encoded, so :func:`decoded` gives every text back exactly. A null text
+    is encoded as an empty one. Rows keep their other columns, repeated rows included.
     """
     value = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     docs = docs.drop("token_ids")
@@ -191,52 +125,28 @@ def encoded(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     @F.pandas_udf("array<int>")
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in _parts(batches):
-            yield pd.Series([loaded(model).encode(t) for t in texts], dtype=object)
+            yield pd.Series(loaded(model).encode(texts.tolist()), dtype=object)
 
     short = docs.filter(F.length(value) <= CHUNK).withColumn("token_ids", whole(value))
     giants = docs.filter(F.length(value) > CHUNK)
 
-    @F.pandas_udf("binary")
-    def matrix(chunks: pd.Series, ahead: pd.Series) -> pd.Series:
-        return pd.Series([loaded(model).transfer(_inner(c), _inner(a)).tobytes() for c, a in zip(chunks, ahead)])
-
-    @F.pandas_udf("array<int>")
-    def covered(parts: pd.Series) -> pd.Series:
-        width = loaded(model).longest
-        own = lambda row: [np.frombuffer(p["matrix"], np.float64).reshape(width, width) for p in row]
-        return pd.Series([np.array(states(own(row)), np.int32) for row in parts], dtype=object)
+    @F.pandas_udf("array<string>")
+    def cut(texts: pd.Series) -> pd.Series:
+        return pd.Series([loaded(model).parts(t) for t in texts], dtype=object)
 
     @F.pandas_udf("array<int>")
-    def within(chunks: pd.Series, ahead: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
-        rows = zip(chunks, ahead, a, b)
-        return pd.Series([np.array(loaded(model).between(_inner(c), _inner(h), x, y), np.int32) for c, h, x, y in rows], dtype=object)
+    def within(parts: pd.Series) -> pd.Series:
+        return pd.Series([loaded(model).part(p) for p in parts], dtype=object)
 
     # Equal texts have equal ids, so giants are told apart by their digest.
     key = F.sha2(value.cast("binary"), 256)
-    marked = F.concat(F.lit(" "), value)
-    width = 64
-    chunks = (
-        giants.select(key.alias("key"), marked.alias("text"))
-        .dropDuplicates(["key"])
-        .select("key", "text", F.explode(F.sequence(F.lit(0), F.floor((F.length("text") - 1) / CHUNK))).alias("k"))
-        .select(
-            "key",
-            "k",
-            F.substring("text", F.col("k").cast("int") * CHUNK + 1, F.lit(CHUNK)).alias("chunk"),
-            F.substring("text", (F.col("k").cast("int") + 1) * CHUNK + 1, F.lit(width)).alias("ahead"),
-        )
-    )
-    paths = (
-        chunks.select("key", F.struct("k", matrix("chunk", "ahead").alias("matrix")).alias("part"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
-        .select("key", covered("parts").alias("covered"))
-    )
-    at = lambda i: F.get("covered", i.cast("int"))
     ids = (
-        chunks.join(paths, "key")
-        .select("key", F.struct("k", within("chunk", "ahead", at(F.col("k")), at(F.col("k") + 1)).alias("ids")).alias("part"))
-        .groupBy(F.col("key").alias("_key"))
+        giants.select(key.alias("_key"), value.alias("text"))
+        .dropDuplicates(["_key"])
+        .select("_key", F.posexplode(cut("text")).alias("k", "part"))
+        .repartition("_key", "k")
+        .select("_key", F.struct("k", within("part").alias("ids")).alias("part"))
+        .groupBy("_key")
         .agg(F.flatten(F.sort_array(F.collect_list("part"))["ids"]).alias("token_ids"))
     )
     return short.unionByName(giants.join(ids, key == F.col("_key")).drop("_key"))
@@ -247,10 +157,6 @@ def _parts(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]
     return (batch[i : i + rows] for batch in batches for i in range(0, len(batch), rows))
 
 
-def _inner(text: str) -> str:
-    return text.replace(SPACE, _LITERAL).replace(" ", SPACE)
-
-
 def decoded(docs: DataFrame, model: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
     """Add the text of the ids as column ``to``; null ids give a null."""
 

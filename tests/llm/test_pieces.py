@@ -1,10 +1,11 @@
-"""Piece encoding: best scores by trying all ways, chunks against whole texts, and exact round trips."""
+"""Piece encoding: ids equal the library's own, in parts as in whole texts, and exact round trips."""
 
 import os
 import random
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from cardrisk.llm import pieces
 
@@ -18,36 +19,35 @@ def vocabulary():
     return pieces.Pieces(FILE)
 
 
-def test_finds_the_best_of_all_ways(vocabulary):
-    def best(text):
-        if not text:
-            return 0.0
-        ways = [vocabulary.known[text[:n]][0] + best(text[n:]) for n in range(1, len(text) + 1) if text[:n] in vocabulary.known]
-        return max(ways)
+@pytest.fixture(scope="module")
+def library():
+    return SentencePieceProcessor(model_file=FILE)
+
 
-    for word in ["▁the", "▁station", "▁thingsin", "ation", "▁a.b,"]:
-        ids = np.frombuffer(vocabulary.word(word), np.int32)
-        assert vocabulary.steps(word)[0][-1] == best(word)
-        assert b"".join(vocabulary.text[i] for i in ids).decode() == word.replace("▁", " ")
+def test_ids_are_the_librarys_own(spark, library):
+    plain = [t for t in TEXTS if "▁" not in t] + ["and", "the station and  things in it ", "<s> x</s>", "a\x00 b"]
+    texts = [*plain, "word and  more é\n" * 9000, "x" * 70_000, "日本" * 40_000 + " end"]
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    texts += [r.text or "" for r in spark.read.parquet(f"{base}/documents.parquet").select("text").limit(300).collect()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.token_ids for r in pieces.encoded(docs, FILE).collect()}
+    assert [got[i] for i in range(len(texts))] == library.encode(texts)
 
 
-def test_chunks_give_the_ids_of_the_whole_text(vocabulary):
+def test_parts_give_the_ids_of_the_whole_text(vocabulary, library, monkeypatch):
     rng = random.Random(3)
-    text = "▁" + "".join(rng.choice(["ing", "ation", "the", "▁", "▁▁", "é", "\n", ", ", "x", "日"]) for _ in range(900)).replace(" ", "▁")
-    for text in [text, "▁" + text.replace("▁", "")]:
-        for size in (40, 173, 1000):
-            chunks = [text[i : i + size] for i in range(0, len(text), size)]
-            ahead = [text[i + size : i + size + 64] for i in range(0, len(text), size)]
-            matrices = [vocabulary.transfer(c, a) for c, a in zip(chunks, ahead)]
-            if len(matrices) > 2:
-                left = pieces.combine(pieces.combine(*matrices[:2]), matrices[2])
-                assert np.array_equal(left, pieces.combine(matrices[0], pieces.combine(*matrices[1:3])))
-            at = pieces.states(matrices)
-            ids = [i for c, a, x, y in zip(chunks, ahead, at, at[1:]) for i in vocabulary.between(c, a, x, y)]
-            best, last = vocabulary.steps(text)
-            score = {i: s for s, (i, *more) in vocabulary.known.values() if not more}
-            total = lambda found: sum(score.get(i, 0.0) for i in found)
-            assert total(ids) == total(vocabulary.trace(last, 0, len(text)))
+    text = "".join(rng.choice(["ing", "ation", "the", " ", "  ", "é", "\n", ", ", "x", "日"]) for _ in range(900))
+    for text in [text, text.replace(" ", "")]:
+        for size in (1, 40, 173, 1000):
+            monkeypatch.setattr(pieces, "CHUNK", size)
+            parts = vocabulary.parts(text)
+            assert "".join(parts) == " " + text and len(parts) > 1
+            assert np.concatenate([vocabulary.part(p) for p in parts]).tolist() == library.encode(text)
+
+
+def test_the_mark_for_spaces_is_written_as_bytes(vocabulary, library):
+    mark = [vocabulary.bytes[b] for b in "▁".encode()]
+    assert vocabulary.encode(["one▁ two"])[0].tolist() == library.encode("one") + mark + library.encode("two")
 
 
 def test_round_trip(spark):
