@@ -26,7 +26,8 @@ class WordEncoder(dict):
     A byte-level BPE tokenizer first cuts a text before each space that begins a word
     and never merges across such a cut. So a text's ids are those of its words, each
     with its space, and the tokenizer only has to see a word the first time. Texts with
-    runs of white space around a space go through the tokenizer whole.
+    runs of white space around a space go through the tokenizer whole, and so do texts
+    that hold a token added to the vocabulary, such as an end mark: it is cut out first.
     """
 
     def __init__(self, file: str):
@@ -35,7 +36,7 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
         self.marks = dict(zip(".,", self._encode([".", ","])))
 
@@ -58,6 +59,6 @@ class WordEncoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers in the machine's byte order."""
-        split = [[t] if _LOOSE.search(t) else t.split(" ") for t in texts]
+        split = [[t] if _LOOSE.search(t) or any(a in t for a in self.added) else t.split(" ") for t in texts]
         first = self._encode([words[0] for words in split])
         return [f + b"".join(map(self.__getitem__, words[1:])) for f, words in zip(first, split)]

@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from cardrisk.llm import huffman, token_files
 from cardrisk.llm.storage import shared_folder
@@ -12,13 +13,13 @@ from cardrisk.llm.tokens import WordEncoder
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 # Texts made up for the test.
 TEXTS = ["", "  ", "a  b", "a   b", "a \n b", "a\n \nb", " a", "a ", "\n\n x\n\n  y", "it's , it's.", "a,b. c., .. ,", "é. ü,\x1c b"]
-TEXTS += ["<|endoftext|> x", "a　 b 　 c", "1. a1. ٣. x٣,", "日本語 のテキスト。", "word " * 30_000, "x" * 20_000]
+TEXTS += ["<|endoftext|> x", "a <|endoftext|> b c<|endoftext|>", "a　 b 　 c", "1. a1. ٣. x٣,", "日本語 のテキスト。", "word " * 30_000, "x" * 20_000]
 
 
 def test_ids_are_the_tokenizers_own():
     encoder = WordEncoder(FILE)
     for texts in (TEXTS, TEXTS[::-1], []):
-        want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        want = [e.ids for e in Tokenizer.from_file(FILE).encode_batch(texts, add_special_tokens=False)]
         assert [np.frombuffer(i, np.uint32).tolist() for i in encoder.encode(texts)] == want
 
 
@@ -46,7 +47,7 @@ def test_files_come_back_in_order(spark, monkeypatch):
     got = sorted(token_files.read_tokens(spark, path).collect(), key=lambda r: (r.start, r.n_tokens))
     assert [r.doc_id for r in got] == sorted((i for i, _ in rows), key=lambda i: -(10**9) if i is None else i)
     assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()
-    own = WordEncoder(FILE).tokenizer
+    own = Tokenizer.from_file(FILE)
     want = sorted((i or 0, own.encode(t or "", add_special_tokens=False).ids + [2]) for i, t in rows)
     assert sorted((r.doc_id or 0, np.frombuffer(r.ids, "<u4").tolist()) for r in got) == want
 
