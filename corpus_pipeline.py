@@ -23,8 +23,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def unshared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share."""
-    return line_dedup.drop_shared_lines(docs).select(*docs.columns)
+    """Documents without the lines that ten or more of them share; the first of them keeps these lines.
+
+    A document that loses all its text this way is a copy of what others keep, and goes.
+    """
+    cleaned = line_dedup.drop_shared_lines(docs, keep_first=True)
+    return cleaned.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
