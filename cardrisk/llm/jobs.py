@@ -61,9 +61,10 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, base_dir: str, shards: int = 256) -> DataFrame:
-    """The shard of each document, by its id, for shards of equal weight."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "source", "n_chars")
-    return sharding.placed(docs, {f"shard-{i:05d}": 1.0 for i in range(shards)})
+    """Write all documents to shards of equal weight, by their ids, and list where each is stored."""
+    names = {f"shard-{i:05d}": 1.0 for i in range(shards)}
+    stored = sharding.stored(read_table(spark, base_dir, "documents"), names, shared_folder(spark, "shards"))
+    return stored.select("doc_id", "source", "n_chars", "slot", "shard")
 
 
 def token_id_files(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ The table has a prime number of slots. Every shard has its own order of preferen
 over them, and shards take turns to claim their next free slot, a heavier shard
 more often. A document's key is hashed to a slot, so it is placed in constant time,
 shards get their shares to within a slot, and when a shard goes few other
-documents move.
+documents move. Whole documents are written to a folder for each shard.
 """
 
 from __future__ import annotations
@@ -52,3 +52,13 @@ def placed(docs: DataFrame, shards: dict[str, float], key: str = "doc_id", slots
     return own.withColumn("slot", slot).join(F.broadcast(table), "slot").select(
         *(F.col(f"`{c}`") for c in own.columns if c not in ("slot", "shard")), "slot", "shard"
     )
+
+
+def stored(docs: DataFrame, shards: dict[str, float], path: str, key: str = "doc_id", slots: int = SLOTS) -> DataFrame:
+    """Write whole rows of ``docs`` below ``path``, a folder for each shard, and read them with their placement.
+
+    Tasks take equal ranges of shards and slots: a small shard is one file or two, a large one several.
+    """
+    rows = placed(docs, shards, key, slots)
+    rows.repartitionByRange("shard", "slot").write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,7 +2,9 @@
 
 from collections import Counter
 
+from cardrisk.llm import jobs, sharding
 from cardrisk.llm.sharding import lookup_table, placed
+from cardrisk.llm.storage import shared_folder
 
 
 def test_shares_follow_weights_and_little_moves():
@@ -25,3 +27,21 @@ def test_placement(spark):
     assert len({r.shard for r in rows if r.doc_id == 7}) == 1
     assert min(Counter(r.shard for r in rows).values()) > 850
     assert placed(docs.limit(0), shards, slots=1009).count() == 0
+
+
+def test_whole_documents_are_stored_by_shard(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "shards")
+    monkeypatch.setattr(jobs, "shared_folder", lambda *_: path)
+    docs = spark.createDataFrame(
+        [(i, f"text {i}", "en", "web", 6) for i in [*range(500), None, 7]],
+        "doc_id long, text string, lang string, source string, n_chars long",
+    )
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.shard_placement(spark, str(tmp_path), shards=5).collect()
+    table = lookup_table({f"shard-{i:05d}": 1.0 for i in range(5)})
+    assert len(rows) == 502 and all(r.shard == table[r.slot] for r in rows)
+    for shard in {r.shard for r in rows}:
+        own = spark.read.parquet(f"{path}/shard={shard}").collect()
+        assert Counter(r.doc_id for r in own) == Counter(r.doc_id for r in rows if r.shard == shard)
+        assert all(r.text == f"text {r.doc_id}" for r in own)
+    assert sharding.stored(docs.limit(0), {"a": 1.0}, shared_folder(spark, "shards")).count() == 0
