@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.llm import (
+    benchmark_leaks,
+    importance,
     lattice_lm,
     line_dedup,
     mixing,
@@ -98,3 +100,24 @@ def text_likelihoods(spark: SparkSession, base_dir: str, model: str | None = Non
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest vectors found for each vector whose id is divisible by 100."""
     return nearest.nearest(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document how many of its words lie in passages of ten words that benchmark items hold, and in which items."""
+    docs, items = (read_table(spark, base_dir, name) for name in ("documents", "benchmark"))
+    found = benchmark_leaks.leaks(docs, items, carried=["doc_id"]).withColumn("n_hit", benchmark_leaks.covered())
+    names = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
+    return found.select(
+        "doc.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def benchmark_like_draw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tenth of all documents that is drawn for its likeness to the benchmark texts, in ranks, among all documents."""
+    docs, items = (read_table(spark, base_dir, name) for name in ("documents", "benchmark"))
+    return importance.resampled(docs, items).select("doc_id", "n_features", "weight", "score", "rank")
