@@ -8,8 +8,8 @@ attempt instead of adding to it. Each query runs with
 is how a scheduler would run it; a long-running deployment swaps in
 ``processingTime``.
 
-State that grows with the feed (the txn_ids already counted) is a table of ids,
-to which each batch adds its own.
+What each transaction contributed is kept in a table (see ``state``), so totals are
+corrected when another version of it arrives.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from cardrisk.operators.current import DEFAULT_RUN, run_rows
 from cardrisk.session import job_path
 from cardrisk.sources.tables import CARD_TXNS_SCHEMA, TXN_COLUMNS
+from cardrisk.streaming import state
+from cardrisk.streaming.state import read_or_empty
 
 
 def read_feed_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,30 +39,9 @@ def stream_root(spark: SparkSession, job: str, base_dir: str) -> str:
     return job_path(spark, base_dir, "streams", job)
 
 
-def _run(stream: DataFrame, checkpoint: str, batch_fn=None, sink: str | None = None) -> None:
+def _run(stream: DataFrame, checkpoint: str, batch_fn) -> None:
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if batch_fn is not None:
-        query = writer.foreachBatch(batch_fn).start()
-    else:
-        query = writer.format("parquet").outputMode("append").start(sink)
-    query.awaitTermination()
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
-def _latest_batch_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    commits = _read_or_empty(spark, f"{root}/commits", "batch bigint")
-    row = commits.filter(F.col("batch") < batch_id).agg(F.max("batch").alias("b")).first()
-    return None if row is None or row["b"] is None else int(row["b"])
-
-
-def _commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("append").parquet(f"{root}/commits")
+    writer.foreachBatch(batch_fn).start().awaitTermination()
 
 
 # --- stream_ingest_feed -------------------------------------------------------------------------
@@ -78,79 +59,70 @@ def stream_ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["txn_id", "ingested_at"]).withColumn("arrival_day", F.to_date("ingested_at")).persist()
         days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
-        known = _read_or_empty(batch.sparkSession, f"{root}/table", schema)
+        known = read_or_empty(batch.sparkSession, f"{root}/table", schema)
         known = known.filter(F.col("arrival_day").isin(days) & (F.col("batch") != batch_id))
         fresh = rows.join(known.select("txn_id", "ingested_at"), ["txn_id", "ingested_at"], "left_anti")
         fresh.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{root}/table/batch={batch_id}")
         rows.unpersist()
 
     _run(read_feed_stream(spark, base_dir), f"{root}/checkpoint", append)
-    return _read_or_empty(spark, f"{root}/table", schema).select(*TXN_COLUMNS)
+    return read_or_empty(spark, f"{root}/table", schema).select(*TXN_COLUMNS)
 
 
-# --- upsert_current_transactions ------------------------------------------------------------------
+# --- current transactions and live totals ----------------------------------------------------------
 
+TOTALS_SCHEMA = (
+    "breakdown string, value string, transaction_count bigint, total_amount double, labelled_count bigint, fraud_count bigint"
+)
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    w = Window.partitionBy("txn_id").orderBy(F.col("ingested_at").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Current table after a batch: per txn_id the row with the latest ingested_at.
-
-    Order-free and idempotent: merging batches in any split or order, or a
-    batch twice, gives the same table.
-    """
-    return latest_versions(current.select(*TXN_COLUMNS).unionByName(batch.select(*TXN_COLUMNS)))
 
+def _breakdown_totals(changes: DataFrame) -> DataFrame:
+    """What the changes add to each total of the dashboard."""
+    value = lambda name, text: F.struct(F.lit(name).alias("breakdown"), text.cast("string").alias("value"))
+    groups = F.array(
+        value("all", F.lit("all")),
+        value("date", F.to_date("timestamp")),
+        value("hour", F.hour("timestamp")),
+        value("merchant_category", F.col("merchant_category")),
+    )
+    rows = state.signed(changes).select("amount", "is_fraud", "sign", F.inline(groups)).filter("value IS NOT NULL")
+    return rows.groupBy("breakdown", "value").agg(
+        F.sum("sign").alias("transaction_count"),
+        F.coalesce(F.sum(F.col("sign") * F.col("amount")), F.lit(0.0)).alias("total_amount"),
+        F.sum(F.when(F.col("is_fraud").isNotNull(), F.col("sign")).otherwise(0)).alias("labelled_count"),
+        F.sum(F.when(F.col("is_fraud") == 1, F.col("sign")).otherwise(0)).alias("fraud_count"),
+    )
 
-def upsert_current_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge feed micro-batches into a current-state table keyed by txn_id (newest arrival wins).
 
-    Each batch writes a full snapshot under its batch id and then records the
-    id; readers take the newest recorded snapshot. A replayed batch rebuilds
-    the same snapshot from the same predecessor.
-    """
+def _follow_feed(spark: SparkSession, base_dir: str) -> str:
+    """Bring the current transactions and the totals over them up to date with the feed; returns their folder."""
     root = stream_root(spark, "current_transactions", base_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        prev = _latest_batch_before(session, root, batch_id)
-        base = (
-            session.read.parquet(f"{root}/snapshots/batch={prev}")
-            if prev is not None
-            else session.createDataFrame([], CARD_TXNS_SCHEMA)
-        )
-        merge_current(base, batch).write.mode("overwrite").parquet(f"{root}/snapshots/batch={batch_id}")
-        _commit(session, root, batch_id)
+        def totals(changes: DataFrame, previous: int | None) -> None:
+            state.add_totals(
+                root, "totals", _breakdown_totals(changes), batch_id, previous, ["breakdown", "value"], "transaction_count"
+            )
 
-    _run(read_feed_stream(spark, base_dir), f"{root}/checkpoint", merge)
-    return read_current_snapshot(spark, root)
+        state.merge_batch(root, batch, batch_id, newest=True, then=totals)
 
+    _run(read_feed_stream(spark, base_dir), f"{root}/checkpoint", merge)
+    return root
 
-def read_current_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    last = _latest_batch_before(spark, root, 2**62)
-    if last is None:
-        return spark.createDataFrame([], CARD_TXNS_SCHEMA)
-    return spark.read.parquet(f"{root}/snapshots/batch={last}").select(*TXN_COLUMNS)
 
+def upsert_current_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the feed into a table with the newest arrival of each txn_id, and read it."""
+    return state.read_state(spark, _follow_feed(spark, base_dir))
 
-# --- first arrivals shared by alerts and KPIs ----------------------------------------------------
 
+def stream_current_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The snapshot that batch jobs read in place of the feed (see ``plans.inputs``), brought up to date first."""
+    return upsert_current_transactions(spark, base_dir)
 
-def first_arrivals(batch: DataFrame, seen_root: str, batch_id: int) -> DataFrame:
-    """Rows of txn_ids first seen in this batch, each by its earliest-arriving version.
 
-    Seen ids are stored per batch; a redelivery is known however late it comes.
-    """
-    session = batch.sparkSession
-    earliest = Window.partitionBy("txn_id").orderBy(F.col("ingested_at").asc())
-    firsts = batch.withColumn("_rn", F.row_number().over(earliest)).filter(F.col("_rn") == 1).drop("_rn")
-    seen = _read_or_empty(session, seen_root, "txn_id bigint, batch bigint").filter(F.col("batch") < batch_id)
-    fresh = firsts.join(seen.select("txn_id"), "txn_id", "left_anti").persist()
-    fresh.select("txn_id").write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id}")
-    return fresh
+def stream_live_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals over the current transactions: all, by day, by hour and by merchant category, corrections included."""
+    return state.read_totals(spark, _follow_feed(spark, base_dir), "totals", TOTALS_SCHEMA)
 
 
 # --- stream_alerts --------------------------------------------------------------------------------
@@ -177,39 +149,27 @@ def stream_alerts(spark: SparkSession, base_dir: str, model_root: str | None = N
     root = stream_root(spark, "alerts", base_dir)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_arrivals(batch, f"{root}/seen", batch_id)
-        scored = model_jobs.score_rows(fresh, models)
-        alerts = fresh.join(scored.filter(F.col("predicted_fraud") == 1), "txn_id").select(
-            "txn_id", "user_id", "amount", "timestamp", "risk_score"
-        )
-        alerts.write.mode("overwrite").parquet(f"{root}/alerts/batch={batch_id}")
-        fresh.unpersist()
+        def alerts(changes: DataFrame, previous: int | None) -> None:
+            now = changes.select("after.*", F.col("before").isNotNull().alias("replaces"))
+            flags = model_jobs.score_rows(now, models).select("txn_id", "risk_score", "predicted_fraud")
+            found = now.join(flags, "txn_id").withColumn("flagged", F.coalesce(F.col("predicted_fraud") == 1, F.lit(False)))
+            # An alert of a version that no longer counts is taken back by a row that isn't flagged.
+            found.filter("flagged OR replaces").select(
+                "txn_id", "user_id", "amount", "timestamp", "risk_score", "flagged"
+            ).write.mode("overwrite").parquet(f"{root}/alerts/batch={batch_id}")
+
+        state.merge_batch(root, batch, batch_id, newest=False, then=alerts)
 
     _run(read_feed_stream(spark, base_dir), f"{root}/checkpoint", score)
-    return _read_or_empty(spark, f"{root}/alerts", "txn_id bigint, user_id string, amount double, timestamp timestamp_ntz, risk_score double").drop("batch")
+    columns = "txn_id bigint, user_id string, amount double, timestamp timestamp_ntz, risk_score double, flagged boolean, batch bigint"
+    last = Window.partitionBy("txn_id").orderBy(F.desc("batch"))
+    found = read_or_empty(spark, f"{root}/alerts", columns).withColumn("n", F.row_number().over(last))
+    return found.filter("n = 1 AND flagged").select("txn_id", "user_id", "amount", "timestamp", "risk_score")
 
 
 # --- stream_alert_counts and stream_daily_kpis ----------------------------------------------------
 
 
-def _accumulate(spark: SparkSession, root: str, batch_id: int, delta: DataFrame, keys: list[str], sums: list[str]) -> None:
-    prev = _latest_batch_before(spark, root, batch_id)
-    if prev is None:
-        total = delta
-    else:
-        old = spark.read.parquet(f"{root}/totals/batch={prev}")
-        total = old.unionByName(delta).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-    total.write.mode("overwrite").parquet(f"{root}/totals/batch={batch_id}")
-    _commit(spark, root, batch_id)
-
-
-def _latest_totals(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    last = _latest_batch_before(spark, root, 2**62)
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root}/totals/batch={last}")
-
-
 def stream_alert_counts(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
     """Flagged transactions per sliding one-hour window (every 5 minutes) of event time."""
     from cardrisk.sources import tables
@@ -217,18 +177,22 @@ def stream_alert_counts(spark: SparkSession, base_dir: str, run_id: str = DEFAUL
     flags = run_rows(tables.risk_scores(spark, base_dir), run_id).filter(F.col("predicted_fraud") == 1).select("txn_id")
     root = stream_root(spark, f"alert_counts_{run_id}", base_dir)
 
+    keys = ["window_start", "window_end"]
+
     def count(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_arrivals(batch, f"{root}/seen", batch_id)
-        flagged = fresh.filter(F.col("timestamp").isNotNull()).join(flags, "txn_id")
-        windows = flagged.select(F.window(F.col("timestamp"), "1 hour", "5 minutes").alias("w")).select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")
-        )
-        delta = windows.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("flagged_count"))
-        _accumulate(batch.sparkSession, root, batch_id, delta, ["window_start", "window_end"], ["flagged_count"])
-        fresh.unpersist()
+        def totals(changes: DataFrame, previous: int | None) -> None:
+            flagged = state.signed(changes).filter("timestamp IS NOT NULL").join(flags, "txn_id")
+            windows = flagged.select("sign", F.window("timestamp", "1 hour", "5 minutes").alias("w"))
+            delta = windows.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
+                F.sum("sign").alias("flagged_count")
+            )
+            state.add_totals(root, "totals", delta, batch_id, previous, keys, "flagged_count")
+
+        state.merge_batch(root, batch, batch_id, newest=False, then=totals)
 
     _run(read_feed_stream(spark, base_dir), f"{root}/checkpoint", count)
-    return _latest_totals(spark, root, "window_start timestamp_ntz, window_end timestamp_ntz, flagged_count bigint")
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, flagged_count bigint"
+    return state.read_totals(spark, root, "totals", schema)
 
 
 def stream_daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,25 +200,18 @@ def stream_daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     root = stream_root(spark, "daily_kpis", base_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_arrivals(batch, f"{root}/seen", batch_id)
-        delta = (
-            fresh.filter(F.col("timestamp").isNotNull())
-            .groupBy(F.to_date("timestamp").alias("txn_date"))
-            .agg(
-                F.count(F.lit(1)).alias("transaction_count"),
-                F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"),
-                F.count(F.when(F.col("is_fraud") == 1, 1)).alias("fraud_count"),
+        def totals(changes: DataFrame, previous: int | None) -> None:
+            dated = state.signed(changes).filter("timestamp IS NOT NULL")
+            delta = dated.groupBy(F.to_date("timestamp").alias("txn_date")).agg(
+                F.sum("sign").alias("transaction_count"),
+                F.coalesce(F.sum(F.col("sign") * F.col("amount")), F.lit(0.0)).alias("total_amount"),
+                F.sum(F.when(F.col("is_fraud") == 1, F.col("sign")).otherwise(0)).alias("fraud_count"),
             )
-        )
-        _accumulate(batch.sparkSession, root, batch_id, delta, ["txn_date"], ["transaction_count", "total_amount", "fraud_count"])
-        fresh.unpersist()
+            state.add_totals(root, "totals", delta, batch_id, previous, ["txn_date"], "transaction_count")
+
+        state.merge_batch(root, batch, batch_id, newest=False, then=totals)
 
     _run(read_feed_stream(spark, base_dir), f"{root}/checkpoint", update)
-    totals = _latest_totals(spark, root, "txn_date date, transaction_count bigint, total_amount double, fraud_count bigint")
-    return totals.select(
-        "txn_date",
-        F.col("transaction_count").cast("bigint").alias("transaction_count"),
-        "total_amount",
-        F.col("fraud_count").cast("bigint").alias("fraud_count"),
-        (F.col("fraud_count") * 100.0 / F.col("transaction_count")).alias("fraud_rate_pct"),
-    )
+    schema = "txn_date date, transaction_count bigint, total_amount double, fraud_count bigint"
+    rate = F.col("fraud_count") * 100.0 / F.col("transaction_count")
+    return state.read_totals(spark, root, "totals", schema).withColumn("fraud_rate_pct", rate)
