@@ -274,3 +274,13 @@ def find_transaction(current: DataFrame, text: str) -> DataFrame:
         "is_fraud",
         F.when(F.col("is_fraud") == 1, "block").otherwise("approve").alias("advice"),
     )
+
+
+def select_scored(rows: DataFrame, risk_levels: list[str] | None = None, min_amount: float | None = None, user_id: str | None = None) -> DataFrame:
+    """Scored rows with an amount, of the given risk bands, from an amount on, and of one user; adds risk_category."""
+    chosen = rows.withColumn("risk_category", risk_band("risk_score")).filter("amount IS NOT NULL")
+    if risk_levels:
+        chosen = chosen.filter(F.col("risk_category").isin(list(risk_levels)))
+    if min_amount is not None:
+        chosen = chosen.filter(F.col("amount") >= F.lit(float(min_amount)))
+    return chosen if user_id is None else chosen.filter(F.col("user_id") == F.lit(user_id))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.operators import encoding, ensembles, features, metrics, quality, sampling, uploads
+from cardrisk.operators import encoding, ensembles, features, metrics, patterns, quality, sampling, uploads
 from cardrisk.operators.current import DEFAULT_RUN, IFOREST_RUN, run_rows
 from cardrisk.plans.inputs import current
 from cardrisk.session import job_path
 from cardrisk.sinks.tables import write_table
 from cardrisk.sources import tables
+from cardrisk.sources.csv_files import read_csv_uploads
 
 
 def time_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,6 +42,16 @@ def transaction_velocity(spark: SparkSession, base_dir: str, window_minutes: int
     return features.transaction_velocity(current(spark, base_dir), window_minutes)
 
 
+def user_velocity_profile(spark: SparkSession, base_dir: str, window_minutes: int = 60, burst_threshold: int = 2) -> DataFrame:
+    """Per user the spread of 60-minute velocity and the bursts that point to card testing."""
+    return patterns.user_velocity_profile(current(spark, base_dir), window_minutes, burst_threshold)
+
+
+def compromised_merchants(spark: SparkSession, base_dir: str, lookback_days: int = 30, min_users: int = 5) -> DataFrame:
+    """Merchants that many users visited shortly before their first fraud."""
+    return patterns.compromised_merchants(current(spark, base_dir), lookback_days, min_users)
+
+
 def label_encode(spark: SparkSession, base_dir: str, column: str = "merchant_category") -> DataFrame:
     return encoding.label_encode(current(spark, base_dir), column)
 
@@ -106,6 +117,12 @@ def ingest_uploads(spark: SparkSession, base_dir: str, out: str | None = None) -
     return write_table(uploads.type_uploads(raw), f"{root}/typed_uploads")
 
 
+def import_csv_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load a folder of uploaded CSV files, each by its own header, and write the typed rows."""
+    lines = read_csv_uploads(spark, folder).withColumn("line_no", F.lit(None).cast("int"))
+    return write_table(uploads.type_uploads(lines).drop("line_no"), out or job_path(spark, folder, "tables", "imported_csv"))
+
+
 def validate_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return uploads.validate_uploads(tables.txn_uploads(spark, base_dir))
 

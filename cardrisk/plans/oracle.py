@@ -912,3 +912,38 @@ _STATEMENTS.update(
         "export_report_json": (EXPORT_REPORT_ROWS, ""),
     }
 )
+
+USER_VELOCITY_PROFILE = """
+SELECT user_id, count(*) AS transaction_count, avg(v) AS mean_velocity, quantile_cont(v, 0.5) AS median_velocity,
+       quantile_cont(v, 0.95) AS p95_velocity, max(v) AS max_velocity, count(*) FILTER (WHERE v > 2) AS burst_transactions,
+       count(*) FILTER (WHERE v > 2 AND before <= 2) AS burst_count,
+       CAST(count(*) FILTER (WHERE v > 2 AND before <= 2) > 0 AS INTEGER) AS has_burst
+FROM (SELECT user_id, v, lag(v, 1, 0) OVER (PARTITION BY user_id ORDER BY "timestamp", txn_id) AS before
+      FROM (SELECT user_id, txn_id, "timestamp",
+                   count(*) OVER (PARTITION BY user_id ORDER BY "timestamp"
+                                  RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS v
+            FROM cur WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL))
+GROUP BY user_id
+"""
+
+COMPROMISED_MERCHANTS = """
+SELECT merchant_name, count(DISTINCT c.user_id) AS user_count,
+       count(DISTINCT CASE WHEN c."timestamp" < f.t AND c."timestamp" >= f.t - INTERVAL 720 HOUR THEN c.user_id END) AS exposed_users,
+       exposed_users / user_count AS exposed_share
+FROM cur c LEFT JOIN (SELECT user_id, min("timestamp") AS t FROM cur WHERE is_fraud = 1 GROUP BY user_id) f ON f.user_id = c.user_id
+WHERE c.user_id IS NOT NULL AND merchant_name IS NOT NULL AND c."timestamp" IS NOT NULL
+GROUP BY merchant_name HAVING count(DISTINCT c.user_id) >= 5
+"""
+
+RISK_ANALYSIS_FILTER = f"""
+SELECT txn_id, user_id, amount, "timestamp", merchant_category, predicted_fraud, risk_score, {BAND.format(s="risk_score")} AS risk_category
+FROM scored WHERE amount IS NOT NULL
+"""
+
+_STATEMENTS.update(
+    {
+        "user_velocity_profile": (USER_VELOCITY_PROFILE, ""),
+        "compromised_merchants": (COMPROMISED_MERCHANTS, ""),
+        "risk_analysis_filter": (RISK_ANALYSIS_FILTER, ""),
+    }
+)

@@ -250,8 +250,25 @@ def dashboard_snapshot(spark: SparkSession, base_dir: str, start_date=None, end_
 def risk_analysis_snapshot(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN, min_risk: float = 0.5,
                            out: str | None = None) -> DataFrame:
     """Band the scored rows, profile and rank users and transactions, and export high-risk rows."""
-    root = out or job_path(spark, base_dir, "risk_analysis")
-    rows = scored(spark, base_dir, run_id).withColumn("risk_category", risk_band("risk_score")).persist()
+    return analyse_risk(scored(spark, base_dir, run_id), out or job_path(spark, base_dir, "risk_analysis"), min_risk)
+
+
+def risk_analysis_filter(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN, risk_levels: list[str] | None = None,
+                         min_amount: float | None = None, user_id: str | None = None, out: str | None = None) -> DataFrame:
+    """Select the scored rows of some risk bands, from an amount on and of one user, and analyse the risk of these alone.
+
+    Without ``risk_levels``, ``min_amount`` or ``user_id`` that filter lets all rows
+    pass, but a row without an amount never does. Returns the selected rows.
+    """
+    rows = risk.select_scored(scored(spark, base_dir, run_id), risk_levels, min_amount, user_id)
+    analyse_risk(rows, out or job_path(spark, base_dir, "risk_analysis_filter"))
+    return rows.select("txn_id", "user_id", "amount", "timestamp", "merchant_category", "predicted_fraud", "risk_score", "risk_category")
+
+
+def analyse_risk(rows: DataFrame, root: str, min_risk: float = 0.5) -> DataFrame:
+    """Write the whole risk analysis of scored rows below ``root`` and list what was written."""
+    spark = rows.sparkSession
+    rows = rows.withColumn("risk_category", risk_band("risk_score")).persist()
     try:
         sections = {
             "risk_overview": risk.risk_overview(rows),
