@@ -40,10 +40,11 @@ PART = 256
 STATES = ["", "s", "u", "a"]
 COMPLETE = {"", "a"}
 NAMES = {"u": "user", "a": "assistant"}
-SPACE = r" \t-\r"
+SPACE = " \t\n\v\f\r"
 
 TURN = pa.struct([("role", pa.string()), ("text", pa.string())])
-ROW = pa.struct([("turn", pa.int64()), *TURN, ("copies", pa.int64()), ("fault", pa.string())])
+ROW = pa.struct([("turn", pa.int64()), *TURN, ("copies", pa.int64())])
+COUNTED = {"turn": pa.int64(), "role": pa.string(), "text": pa.string(), "copies": pa.int64()}
 PARTS = {"part": pa.int64(), "whole": pa.bool_(), "turns": pa.list_(ROW)}
 LINKS = {"part": pa.int64(), "from_state": pa.string(), "to_state": pa.string(), "cost": pa.int64(), "audit": pa.string()}
 STEPS = {"part": pa.int64(), "from_state": pa.string(), "to_state": pa.string()}
@@ -110,23 +111,29 @@ def lightest(rows: list[dict], start: str, goals: set[str]) -> Iterator[tuple[st
                 heapq.heappush(agenda, (cost + price, audit + edit, done + used, after))
 
 
-def flagged(rows: DataFrame) -> DataFrame:
-    """Distinct rows with their number of copies and their first fault."""
-    own = rows.select(
-        "conv_id", F.col("turn").cast("long").alias("turn"), *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text"))
-    )
-    own = own.groupBy("conv_id", "turn", "role", "text").agg(F.count("*").alias("copies")).withColumn("said", F.sha2("text", 256))
-    first = own.groupBy(F.col("conv_id").alias("_id"), F.col("role").alias("_role"), F.col("said").alias("_said")).agg(
-        F.min("turn").alias("_first"), F.max(F.col("turn").isNull()).alias("_unnumbered")
-    )
-    same = F.col("conv_id").eqNullSafe(F.col("_id")) & (F.col("role") == F.col("_role")) & (F.col("said") == F.col("_said"))
-    repeated = F.when(F.col("_unnumbered"), F.col("turn").isNotNull()).otherwise(F.col("turn") > F.col("_first"))
-    fault = (
-        F.when(~F.col("text").rlike(f"[^{SPACE}]"), "blank")
-        .when(repeated, "duplicate")
-        .when(~F.col("text").rlike(rf"[.!?][{SPACE}]*\z"), "truncated")
-    )
-    return own.join(first, same).select("conv_id", "turn", "role", "text", "copies", fault.alias("fault"))
+def flagged(turns: list[dict], repeated: list[int] | None) -> list[dict]:
+    """``turns`` with the first fault of each. ``repeated`` lists those said before; null: find them in ``turns``."""
+    if repeated is None:
+        said = set()
+        repeated = [i for i, t in enumerate(turns) if (t["role"], t["text"]) in said or said.add((t["role"], t["text"]))]
+    again = set(repeated)
+    for i, turn in enumerate(turns):
+        end = turn["text"].strip(SPACE)[-1:]
+        turn["fault"] = "blank" if not end else "duplicate" if i in again else None if end in ".!?" else "truncated"
+    return turns
+
+
+def counted(rows: DataFrame) -> DataFrame:
+    """The rows with equal ones of a batch counted, so that very many copies don't all go to one task."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")]).to_batches()
+
+    texts = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text"))
+    own = rows.select("conv_id", F.col("turn").cast("long").alias("turn"), *texts)
+    return own.mapInArrow(count, f"{own.schema.toDDL()}, count_all long").withColumnRenamed("count_all", "copies")
 
 
 def in_parts(rows: DataFrame) -> DataFrame:
@@ -136,27 +143,31 @@ def in_parts(rows: DataFrame) -> DataFrame:
     spread over several. The first and the last one of a task may go on in another.
     """
     order = [F.col("conv_id").asc_nulls_first(), F.col("turn").asc_nulls_first(), "role", "text"]
-    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("task", F.spark_partition_id())
+    placed = counted(rows).repartitionByRange(*order).sortWithinPartitions(*order).withColumn("task", F.spark_partition_id())
 
     def cut(batches: Iterator[list[dict]]) -> Iterator[list[dict]]:
-        held, made, opened = [], 0, True
+        conv, held, task, made, opened = None, [], 0, 0, True
 
         def part(whole: bool) -> dict:
             nonlocal made
             made += 1
-            turns = [{k: r[k] for k in ("turn", "role", "text", "copies", "fault")} for r in held]
-            return {"conv_id": held[0]["conv_id"], "part": (held[0]["task"] << 40) + made, "whole": whole, "turns": turns}
+            return {"conv_id": conv, "part": (task << 40) + made, "whole": whole, "turns": held}
 
         for batch in batches:
             parts = []
             for row in batch:
-                if held and row["conv_id"] != held[0]["conv_id"]:
+                turn = {name: row[name] for name in COUNTED}
+                if held and row["conv_id"] != conv:
                     parts.append(part(not opened))
                     held, opened = [], False
+                elif held and all(turn[name] == held[-1][name] for name in ("turn", "role", "text")):
+                    held[-1]["copies"] += turn["copies"]
+                    continue
                 elif len(held) == PART:
                     parts.append(part(False))
                     held, opened = [], True
-                held.append(row)
+                conv, task = row["conv_id"], row["task"]
+                held.append(turn)
             yield parts
         if held:
             yield [part(False)]
@@ -164,6 +175,18 @@ def in_parts(rows: DataFrame) -> DataFrame:
     return per_conversation(placed, cut, PARTS)
 
 
+def with_repeats(parts: DataFrame) -> DataFrame:
+    """Parts of conversations cut into several, with ``repeated``: the places of turns said earlier in any part."""
+    turns = parts.select("conv_id", "part", F.posexplode("turns").alias("at", "turn")).select(
+        "conv_id", "part", "at", F.sha2(F.concat("turn.role", F.lit(":"), F.length("turn.role"), F.lit(":"), "turn.text"), 256).alias("said")
+    )
+    place = F.struct("part", "at")
+    first = turns.groupBy(F.col("conv_id").alias("_id"), F.col("said").alias("_said")).agg(F.min(place).alias("first"))
+    same = F.col("conv_id").eqNullSafe(F.col("_id")) & (F.col("said") == F.col("_said"))
+    repeated = turns.join(first, same).filter(place > F.col("first")).groupBy("part").agg(F.collect_set("at").alias("repeated"))
+    return parts.join(repeated, "part", "left").withColumn("repeated", F.coalesce("repeated", F.array().cast("array<int>")))
+
+
 def paths(parts: DataFrame) -> DataFrame:
     """For each part of the conversations cut into several, the states in which its repair starts and ends.
 
@@ -176,9 +199,10 @@ def paths(parts: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for row in batch:
+                turns = flagged(row["turns"], row["repeated"])
                 for start in STATES:
                     here = {"conv_id": row["conv_id"], "part": row["part"], "from_state": start}
-                    ends = lightest(row["turns"], start, set(STATES))
+                    ends = lightest(turns, start, set(STATES))
                     found += [{**here, "to_state": end, "cost": cost, "audit": audit} for end, cost, audit in ends]
             yield found
 
@@ -248,30 +272,36 @@ def repaired_part(turns: list[dict], start: str, goals: set[str]) -> dict:
     }
 
 
-def repaired(rows: DataFrame) -> DataFrame:
-    """Repaired conversations, in parts: ``repaired`` holds a part's turns, ``part`` orders them.
-
-    ``rows`` has conv_id, turn, role and text. Each part also has its edits, their cost,
-    its faults and what is needed to add up neighbouring parts, as :func:`summed` does.
-    """
-    parts = written(in_parts(flagged(rows)), "conversation-parts")
-    chosen = paths(parts.filter("NOT whole")).withColumnsRenamed({"conv_id": "_id", "part": "_part"})
+def repaired_parts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Repaired conversations that are one part each, and the parts of all others."""
+    parts = written(in_parts(rows), "conversation-parts")
+    several = with_repeats(parts.filter("NOT whole"))
+    chosen = paths(several).drop("conv_id")
 
     def repair(batches: Iterator[list[dict]]) -> Iterator[list[dict]]:
         for batch in batches:
             found = []
             for row in batch:
-                goals = COMPLETE if row["whole"] else {row["to_state"]}
-                done = repaired_part(row["turns"], row["from_state"] or "", goals)
-                found.append({"conv_id": row["conv_id"], "part": row["part"], **done})
+                goals = {row["to_state"]} if "to_state" in row else COMPLETE
+                turns = flagged(row["turns"], row.get("repeated"))
+                found.append({"conv_id": row["conv_id"], "part": row["part"], **repaired_part(turns, row.get("from_state", ""), goals)})
             yield found
 
-    located = parts.join(chosen, parts["part"] == chosen["_part"], "left").drop("_id", "_part")
-    return per_conversation(located, repair, REPAIRED)
+    return tuple(per_conversation(df, repair, REPAIRED) for df in (parts.filter("whole"), several.join(chosen, "part")))
+
+
+def repaired(rows: DataFrame) -> DataFrame:
+    """Repaired conversations, in parts: ``repaired`` holds a part's turns, ``part`` orders them.
+
+    ``rows`` has conv_id, turn, role and text. Each part also has its edits, their cost,
+    its faults and what is needed to add up neighbouring parts, as :func:`summed` does.
+    """
+    whole, several = repaired_parts(rows)
+    return whole.unionByName(several)
 
 
-def summed(parts: DataFrame) -> DataFrame:
-    """One row for each conversation: gaps in its turns, faults, illegal neighbours, cost, edits, and the SHA-256 of
+def summed(rows: DataFrame) -> DataFrame:
+    """Repair ``rows`` and give one row for each conversation: gaps in its turns, faults, illegal neighbours, cost, edits, and the SHA-256 of
     its repaired turns as lines ``role:text``.
 
     A task reads a conversation's parts in order and holds one at a time; only its edits are one value.
@@ -310,5 +340,6 @@ def summed(parts: DataFrame) -> DataFrame:
         if total is not None:
             yield [close()]
 
-    together = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return per_conversation(together, add, SUMMED)
+    whole, several = repaired_parts(rows)
+    together = several.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return per_conversation(whole, add, SUMMED).unionByName(per_conversation(together, add, SUMMED))

@@ -62,17 +62,25 @@ def test_equals_a_plain_search(spark, monkeypatch, part):
     expected = {}
     for conv, *row in rows:
         expected.setdefault(conv, []).append(row)
-    result = conversation_repair.summed(conversation_repair.repaired(spark.createDataFrame(rows, SCHEMA).repartition(3)))
+    result = conversation_repair.summed(spark.createDataFrame(rows, SCHEMA).repartition(3))
     got = {r[0]: tuple(r[1:]) for r in result.collect()}
     assert got == {conv: plain_repair(held) for conv, held in expected.items()}
 
 
 def test_one_very_long_conversation(spark):
     rows = [(7, i, "user" if i % 2 == 0 else "assistant", f"Turn {i}.") for i in range(3001)]
-    (row,) = conversation_repair.summed(conversation_repair.repaired(spark.createDataFrame(rows, SCHEMA))).collect()
+    (row,) = conversation_repair.summed(spark.createDataFrame(rows, SCHEMA)).collect()
     assert row.cost == 2 and row.audit == "K" * 3000 + "D"
 
 
 def test_no_rows_give_no_conversation(spark):
     empty = spark.createDataFrame([], SCHEMA)
-    assert conversation_repair.summed(conversation_repair.repaired(empty)).count() == 0
+    assert conversation_repair.summed(empty).count() == 0
+
+
+def test_repaired_turns(spark):
+    """Invented turns: an answer is missing, and one line was sent twice."""
+    rows = [(1, 0, "user", "Hello."), (1, 1, "user", "Hello."), (1, 2, "assistant", "Yes?"), (2, 0, "user", "Is it so?")]
+    parts = conversation_repair.repaired(spark.createDataFrame(rows, SCHEMA)).collect()
+    turns = {r.conv_id: [tuple(t) for t in r.repaired] for r in parts}
+    assert turns == {1: [("user", "Hello."), ("assistant", "Yes?")], 2: []}
