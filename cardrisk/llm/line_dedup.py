@@ -52,6 +52,7 @@ def shared_lines(docs: DataFrame, min_docs: int = 10, text: str = "text") -> Dat
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = written(texts.mapInArrow(suspects, f"doc_id {id_type}, digest binary"), "suspected-lines")
+    seen.release()
     counts = found.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
     # Written, so that Spark knows its size and can send a short list to all executors.
     frequent = written(counts.filter(F.col("n") >= min_docs).drop("n"), "frequent-lines")

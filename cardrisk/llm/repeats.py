@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from cardrisk.llm.storage import written
 from cardrisk.llm.words import mixed
 
 #: Hashes that a task holds before it hands on their positions.
@@ -37,6 +38,10 @@ class RepeatFilter:
             found &= (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
         return found
 
+    def release(self) -> None:
+        """Free the filter everywhere, once the table that was made with it is written."""
+        self.held.destroy()
+
 
 def filter_bits(rows: int, per_row: int, largest: int) -> int:
     """log2 of the filter's size: some bits for each expected hash, within a fixed bound.
@@ -113,7 +118,7 @@ def build(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], bits
         .mapInArrow(merge, "segment int, bits binary")
     )
     table = bytearray(1 << (bits - 3))
-    for part in parts.collect():
+    for part in written(parts, "repeat-filter").toLocalIterator():  # the driver holds one segment besides the filter
         start = part["segment"] << (SEGMENT - 3)
         table[start : start + len(part["bits"])] = part["bits"]
-    return RepeatFilter(df.sparkSession.sparkContext.broadcast(bytes(table)), bits, probes)
+    return RepeatFilter(df.sparkSession.sparkContext.broadcast(table), bits, probes)

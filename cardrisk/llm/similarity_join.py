@@ -172,7 +172,9 @@ def _sets(docs: DataFrame, text: str) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, n_shingles bigint, key binary, sketch binary, short array<bigint>, shingles binary"
-    return written(texts.mapInArrow(compare, columns), "shingle-sets")
+    sets = written(texts.mapInArrow(compare, columns), "shingle-sets")
+    seen.release()
+    return sets
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -242,6 +244,7 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     posts = written(distinct.select("id", "shingles").mapInArrow(post, f"mark bigint, id {kind}, alone bigint"), "fingerprints")
+    shared.release()
     group = Window.partitionBy("mark")
     # The head of a meeting is the set with the fewest fingerprints of its own: the text that the others are copies of.
     heads = {"head": F.min(F.struct("alone", "id")).over(group)["id"], "first": F.min("id").over(group), "last": F.max("id").over(group)}
