@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm import huffman
 from cardrisk.llm.storage import read_files, write_frames, written
-from cardrisk.llm.tokens import WordEncoder
+from cardrisk.llm.tokens import loaded
 from cardrisk.llm.words import slices
 
 MAGIC = b"TKB1"
@@ -79,7 +79,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, pe
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = loaded(tokenizer)
         if encoder.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("token files hold ids of up to 16 bits")
         for batch in slices(batches, 500):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 #: Words whose ids a process keeps, about 150 bytes each.
 KEPT_WORDS = 1_500_000
@@ -62,3 +63,9 @@ class WordEncoder(dict):
         split = [[t] if _LOOSE.search(t) or any(a in t for a in self.added) else t.split(" ") for t in texts]
         first = self._encode([words[0] for words in split])
         return [f + b"".join(map(self.__getitem__, words[1:])) for f, words in zip(first, split)]
+
+
+@lru_cache(maxsize=1)
+def loaded(file: str) -> WordEncoder:
+    """The encoder and the words it has seen, once for each process."""
+    return WordEncoder(file)
