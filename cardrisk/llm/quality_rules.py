@@ -3,10 +3,10 @@
 A document is judged by what all rules say together instead of having to pass each
 one. Votes are 1 (good), -1 (bad) or 0 (no opinion). Expectation-maximisation over
 the counts of equal vote patterns, at most 3 ** rules of them, estimates how often
-good and bad documents get each vote; the posterior probability that a document is
-good then follows from its own votes. Everything is a column expression or an
-aggregate, so no text leaves the JVM, and both passes read the corpus without a
-shuffle of it.
+good and bad documents get each vote of each rule; the posterior probability that a
+document is good then follows from its own votes. Everything is a column expression
+or an aggregate, so no text leaves the JVM, and both passes read the corpus without
+a shuffle of it.
 """
 
 from __future__ import annotations
@@ -21,20 +21,17 @@ from cardrisk.llm.words import SPACE
 WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
 
-#: rule: (votes bad if, votes good if) over the statistics of :func:`with_statistics`; else it abstains.
-#: Single defects only vote bad. "tidy" looks at all of them: EM can trust a rule only as far as others agree.
+#: rule: (votes bad if, votes good if) over the statistics of :func:`with_statistics`; between them it abstains.
 RULES = {
-    "short": ("n_words < 20", "false"),
-    "word_length": ("10 * word_chars not between 25 * n_words and 120 * n_words", "false"),
-    "symbols": ("100 * n_symbols > 10 * n_words", "false"),
-    "letters": ("100 * n_letters < 80 * word_chars", "false"),
-    "repeated_lines": ("100 * n_dup_lines > 50 * n_lines", "false"),
-    "repeated_words": ("100 * n_repeat_words > 30 * n_words", "false"),
-    "tidy": (
-        "100 * n_symbols > 8 * n_words or 100 * n_dup_lines > 50 * n_lines or 100 * n_repeat_words > 30 * n_words",
-        "100 * n_symbols <= 2 * n_words and 100 * n_dup_lines <= 50 * n_lines and 100 * n_repeat_words <= 30 * n_words",
-    ),
+    "length": ("n_words < 30", "n_words >= 100"),
+    "word_length": ("word_chars not between 3 * n_words and 7 * n_words", "word_chars between 4 * n_words and 6 * n_words"),
+    "symbols": ("10 * n_symbols > n_words", "100 * n_symbols <= n_words"),
+    "letters": ("100 * n_letters < 90 * word_chars", "100 * n_letters >= 95 * word_chars"),
+    "repeated_lines": ("10 * n_dup_lines > 3 * n_lines", "10 * n_dup_lines <= n_lines"),
+    "repeated_words": ("10 * n_repeat_words > 2 * n_words", "20 * n_repeat_words <= n_words"),
 }
+#: Where learning starts: the share of good documents, and how often a rule's vote is right, wrong or missing.
+GOOD, RIGHT, WRONG = 0.8, 0.6, 0.1
 
 
 def _bound(value: Column, use) -> Column:
@@ -122,6 +119,10 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+#: Too short to judge, or mostly repetition.
+BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
+
+
 def _votes(measured: DataFrame) -> DataFrame:
     """Add a column ``vote_<rule>`` for each rule: 1, -1 or 0."""
     return measured.withColumns(
@@ -129,37 +130,47 @@ def _votes(measured: DataFrame) -> DataFrame:
     )
 
 
-def _log_odds(model: dict[str, float]) -> Column:
-    """Log-odds that a document is good, from its votes: each counts by its rule's accuracy."""
-    odds = lambda p: math.log(p / (1 - p))
-    return sum((F.col(f"vote_{r}") * odds(model[r]) for r in RULES), F.lit(odds(model["good"])))
+def _log_odds(model: dict) -> Column:
+    """Log-odds that a document is good: each vote counts by how much more often good documents get it than bad ones.
 
+    A good vote never speaks against a document, and a bad one never for it.
+    """
+    total = F.lit(math.log(model["good"] / (1 - model["good"])))
+    for rule in RULES:
+        weight = {vote: math.log(model[rule][vote, 1] / model[rule][vote, 0]) for vote in (1, -1)}
+        vote = F.col(f"vote_{rule}")
+        total += F.when(vote == 1, max(0.0, weight[1])).when(vote == -1, min(0.0, weight[-1])).otherwise(0.0)
+    return total
 
-def fit(measured: DataFrame, steps: int = 15, prior: float = 20.0) -> dict[str, float]:
-    """Learn the share of good documents ("good") and how often each rule's votes are right.
 
-    Starts at 80% good documents and 90% right votes, which also weigh in as ``prior``
-    made-up votes, so a rule that hardly votes keeps that accuracy. No rule is taken to
-    be wrong more often than right.
+def fit(measured: DataFrame, steps: int = 30, prior: float = 20.0) -> dict:
+    """Learn the share of good documents ("good"), and for each rule how often it gives
+    a vote to good and to bad ones: ``model[rule][vote, 1 or 0]``.
+
+    The values at the start also weigh in as ``prior`` made-up documents of each kind,
+    so a rule that hardly votes keeps them. Documents that fail the base test aren't
+    voted on and teach nothing.
     """
-    rules = [*RULES]
-    names = [f"vote_{r}" for r in rules]
-    counts = _votes(measured).groupBy(*names).agg(F.count("*").alias("n"))
+    names = [f"vote_{r}" for r in RULES]
+    counts = _votes(measured.filter(f"NOT ({BASE_FAILED})")).groupBy(*names).agg(F.count("*").alias("n"))
     patterns = counts.sparkSession.createDataFrame(counts.collect(), counts.schema).coalesce(1)
-    model = {"good": 0.8} | dict.fromkeys(rules, 0.9)
+    start = {(vote, good): RIGHT if (vote == 1) == (good == 1) else WRONG for vote in (1, -1) for good in (1, 0)}
+    model = {"good": GOOD} | {rule: start for rule in RULES}
     for _ in range(steps):
-        good = 1 / (1 + F.exp(-_log_odds(model)))
-        right = lambda v: F.when(F.col(v) == 1, good).when(F.col(v) == -1, 1 - good).otherwise(0.0)
+        good = F.col("n") / (1 + F.exp(-_log_odds(model)))
+        weights = {1: good, 0: F.col("n") - good}
         sums = patterns.agg(
-            F.sum("n").alias("n"),
-            F.sum(F.col("n") * good).alias("good"),
-            *(F.sum(F.col("n") * right(v)).alias(v) for v in names),
-            *(F.sum(F.col("n") * F.abs(v)).alias(f"n_{v}") for v in names),
+            *(F.coalesce(F.sum(w), F.lit(0.0)).alias(f"all_{k}") for k, w in weights.items()),
+            *(
+                F.coalesce(F.sum(F.when(F.col(f"vote_{r}") == vote, weights[k])), F.lit(0.0)).alias(f"{r}_{vote}_{k}")
+                for r in RULES
+                for vote, k in start
+            ),
         ).first()
-        share = lambda hits, all_, start: ((hits or 0) + start * prior) / ((all_ or 0) + prior)
-        held = lambda p, least: min(max(p, least), 0.999)
-        model = {"good": held(share(sums["good"], sums["n"], 0.8), 0.01)} | {
-            r: held(share(sums[v], sums[f"n_{v}"], 0.9), 0.5) for r, v in zip(rules, names)
+        total = sums["all_1"] + sums["all_0"]
+        model = {"good": (sums["all_1"] + GOOD * prior) / (total + prior)} | {
+            r: {(vote, k): (sums[f"{r}_{vote}_{k}"] + p * prior) / (sums[f"all_{k}"] + prior) for (vote, k), p in start.items()}
+            for r in RULES
         }
     return model
 
@@ -173,10 +184,9 @@ def judged(measured: DataFrame, threshold: float = 0.5) -> DataFrame:
     these names are replaced.
     """
     model = fit(measured)
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (
         _votes(measured)
-        .withColumns({"base_failed": failed, "p_good": 1 / (1 + F.exp(-_log_odds(model)))})
+        .withColumns({"base_failed": F.expr(BASE_FAILED), "p_good": 1 / (1 + F.exp(-_log_odds(model)))})
         .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= threshold))
         .drop(*(f"vote_{r}" for r in RULES))
     )

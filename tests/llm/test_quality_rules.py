@@ -3,6 +3,7 @@
 import os
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cardrisk.llm import quality_rules
@@ -29,6 +30,40 @@ def test_statistics_match_a_plain_count(spark):
     assert got == {i: plain(t) for i, t in enumerate(texts)}
 
 
+def learned(votes, steps=30, prior=20.0):
+    """Posterior of being good for each row of votes, by plain expectation-maximisation."""
+    start = {v: np.array([0.6 if (v == 1) == k else 0.1 for k in (True, False)]) for v in (1, -1)}
+    rates, share = {v: np.tile(start[v], (votes.shape[1], 1)) for v in start}, 0.8
+    for step in range(steps + 1):
+        weight = {v: np.log(rates[v][:, 0] / rates[v][:, 1]) for v in rates}
+        odds = np.log(share / (1 - share)) + (votes == 1) @ np.maximum(weight[1], 0) + (votes == -1) @ np.minimum(weight[-1], 0)
+        good = 1 / (1 + np.exp(-odds))
+        if step < steps:
+            kinds = np.stack([good, 1 - good], axis=1)
+            share = (good.sum() + 0.8 * prior) / (len(votes) + prior)
+            rates = {v: ((votes == v).T @ kinds + prior * start[v]) / (kinds.sum(axis=0) + prior) for v in rates}
+    return good
+
+
+def test_verdicts_come_from_all_votes(spark):
+    """Invented statistics: two of three kinds of defect together mark a bad document, each alone is common."""
+    draw, rows = np.random.default_rng(3), []
+    for i in range(3000):
+        bad = draw.random() < 0.3
+        symbols, letters, length = (draw.random() < (0.85 if bad else 0.1) for _ in range(3))
+        chars = 1600 if length else 1000
+        rows.append((i, bool(bad), 200, chars, 30 if symbols else 0, 0, 0, 10, int(chars * (0.8 if letters else 0.97))))
+    names = ["doc_id", "bad", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters"]
+    measured = spark.createDataFrame(rows, names)
+    found = quality_rules.judged(measured).toPandas().sort_values("doc_id")
+    held = quality_rules._votes(measured).orderBy("doc_id").toPandas()
+    votes = held[[f"vote_{r}" for r in quality_rules.RULES]].to_numpy()
+    assert np.allclose(found.p_good, learned(votes))
+    right = (found.kept != found.bad).mean()
+    single = [((votes[:, k] >= 0) != held.bad).mean() for k in range(votes.shape[1])]
+    assert right > max(single) and right > 0.9
+
+
 def test_verdicts_follow_labels(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     measured = quality_rules.with_statistics(spark.read.parquet(f"{base}/documents.parquet")).drop("text").cache()
