@@ -17,9 +17,11 @@ from cardrisk.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep. Each row is judged by its own text; one without text goes."""
     own = docs.select(F.struct("*").alias("row"), "text")
-    return quality_rules.judged(quality_rules.with_statistics(own)).filter("kept").select("row.*")
+    # Written, as learning and judging both read the statistics.
+    measured = written(quality_rules.with_statistics(own).drop("text"), "measured-documents")
+    return quality_rules.judged(measured).filter("kept").select("row.*")
 
 
 def unshared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -32,9 +34,12 @@ def unshared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    first = similarity_join.link_classes(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Of each group of near duplicates, the document with the smallest id.
+
+    Documents without an id can't be named as copies and all stay.
+    """
+    copies = similarity_join.link_classes(docs).groupBy("doc_id").agg(F.min("component_id").alias("first")).filter("first < doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
