@@ -89,7 +89,8 @@ def piece_ids(spark: SparkSession, base_dir: str, model: str | None = None) -> D
     """Per document its piece ids, their number, and the text decoded from them."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     ids = pieces.encoded(docs, piece_model(model)).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"))
-    return pieces.decoded(ids, piece_model(model))
+    # Written first, so that no worker encodes while another decodes beside it.
+    return pieces.decoded(written(ids, "piece-ids"), piece_model(model))
 
 
 def text_likelihoods(spark: SparkSession, base_dir: str, model: str | None = None) -> DataFrame:

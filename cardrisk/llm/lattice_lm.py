@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.pieces import _LITERAL, KEPT_WORDS, SPACE, Pieces, loaded
+from cardrisk.llm.pieces import _LITERAL, SPACE, Pieces, loaded
 from cardrisk.llm.storage import written
 from cardrisk.llm.words import slices, text_bytes
 
@@ -33,6 +33,8 @@ END = b"\n"
 #: Words whose counts are sent to all tasks.
 FREQUENT = 200_000
 SMOOTHING = 0.1
+#: Words whose counts or scores a process keeps.
+KEPT_WORDS = 600_000
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -68,24 +70,28 @@ class Lattice:
     def __init__(self, pieces: Pieces, weights: np.ndarray, end: float):
         self.end = end
         self.known = {p: float(weights[i]) for p, (score, (i,)) in pieces.known.items() if score > -1e6}
-        self.longest, self.bytes = pieces.longest, [float(weights[i]) for i in pieces.bytes]
+        # Beginnings of pieces that are none themselves: a walk goes on there and ends elsewhere.
+        self.walk: dict[str, float | None] = {p[:i]: None for p in self.known for i in range(1, len(p))} | self.known
+        self.bytes = [float(weights[i]) for i in pieces.bytes]
         self.words: dict[bytes, float] = {}
 
     def log_probability(self, text: str) -> float:
         """Log of the summed probability of all segmentations of one word with its space mark."""
-        known, size, reach = self.known, len(text), [0.0]
-        for end in range(1, size + 1):
-            ways = []
-            for start in range(max(0, end - self.longest), end):
-                weight = known.get(text[start:end])
+        known, walk, size = self.known, self.walk, len(text)
+        ways: list[list[float]] = [[0.0], *([] for _ in text)]
+        for start, own in enumerate(ways):
+            most = max(own)
+            reached = most if len(own) == 1 else most + math.log(sum(math.exp(w - most) for w in own))
+            for end in range(start + 1, size + 1):
+                weight = walk.get(text[start:end], 0.0)
+                if weight == 0.0:
+                    break
                 if weight is not None:
-                    ways.append(reach[start] + weight)
-            if text[end - 1] not in known:
-                char = b"\xe2\x96\x81" if text[end - 1] == _LITERAL else text[end - 1].encode("utf-8", "surrogatepass")
-                ways.append(reach[end - 1] + sum(self.bytes[b] for b in char))
-            most = max(ways)
-            reach.append(most if len(ways) == 1 else most + math.log(sum(math.exp(w - most) for w in ways)))
-        return reach[-1]
+                    ways[end].append(reached + weight)
+            if start < size and text[start] not in known:
+                char = b"\xe2\x96\x81" if text[start] == _LITERAL else text[start].encode("utf-8", "surrogatepass")
+                ways[start + 1].append(reached + sum(self.bytes[b] for b in char))
+        return reached
 
     def word(self, word: bytes) -> float:
         found = self.words.get(word)

@@ -27,7 +27,7 @@ _GUARD = "\x00"
 #: Characters from which a document counts as a giant, and about as many in each of its parts.
 CHUNK = 1 << 15
 #: Words whose ids a process keeps, besides those of the texts at hand.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 200_000
 
 
 class Pieces:
