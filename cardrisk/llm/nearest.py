@@ -22,9 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.llm.storage import written
+
 PIVOTS = 128
 #: Vectors in a block, queries in a block, and the share of a block that is reranked.
-BLOCK, QUERIES, RERANKED = 20_000, 2_000, 0.1
+BLOCK, QUERIES, RERANKED = 20_000, 20_000, 0.1
 
 
 def usable(vector: str) -> Column:
@@ -66,11 +68,13 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, vector: str = "emb
     ``score`` is the Euclidean distance in double precision; ties go to the smaller
     vec_id. A query is no candidate for itself: rows with its vec_id are left out. Rows
     without a vec_id or a usable vector, and vectors of another length than most, take
-    no part.
+    no part. Of several vectors with one vec_id, the first in their order counts.
     """
     schema = "query_id bigint, vec_id bigint, score double"
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col(vector).cast("array<double>").alias("v"), queries.alias("q"))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col(vector).alias("v"), queries.alias("q"))
     rows = rows.filter(F.col("vec_id").isNotNull() & usable("v"))
+    once = rows.groupBy("vec_id").agg(F.min("v").alias("v"), F.bool_or("q").alias("q"))
+    rows = written(once, "vectors").withColumn("v", F.col("v").cast("array<double>"))
     widths = {r["w"]: r["n"] for r in rows.groupBy(F.size("v").alias("w")).agg(F.count("*").alias("n")).collect()}
     if not widths:
         return vectors.sparkSession.createDataFrame([], schema).select("query_id", F.lit(1).alias("rank"), "vec_id", "score")

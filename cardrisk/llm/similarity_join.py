@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm import repeats
@@ -212,7 +212,8 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     Two documents link when 100 * common shingles >= 75 * all their shingles.
     ``component_id`` is the smallest doc_id reachable by links, the document's own
     included. Null, empty and blank texts have no shingles and link with nothing; a
-    row without a doc_id links with nothing and has no component.
+    row without a doc_id links with nothing and has no component. Rows that share a
+    doc_id are one document with several texts, any of which may link.
     """
     sets = _sets(docs, text)
     could = sets.filter("key is not null and doc_id is not null")
@@ -220,9 +221,15 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     member = written(could.select("doc_id", "key").join(copies, "key").select("doc_id", "id").distinct(), "copies")
     chosen = member.filter("doc_id = id").select("id").distinct()
     distinct = written(
-        could.join(chosen, could["doc_id"] == chosen["id"]).select("id", "n_shingles", "sketch", "short", "shingles").dropDuplicates(["id"]),
+        could.join(chosen, could["doc_id"] == chosen["id"])
+        .select("id", "key", "n_shingles", "sketch", "short", "shingles")
+        .dropDuplicates(["id", "key"])
+        .drop("key"),
         "distinct-sets",
     )
+    # Other documents may stand for some texts of a document that has several; it links with them.
+    several = member.groupBy("doc_id").agg(F.min("id").alias("b"), F.max("id").alias("last")).filter("b < last").drop("last")
+    own = member.join(several, "doc_id").filter("id > b").select(F.col("id").alias("a"), "b")
 
     marks_of = lambda batch: [fingerprints(np.frombuffer(s, np.uint64)) for s in batch["shingles"].to_pylist()]
     all_marks = lambda batch: np.concatenate([np.concatenate(marks_of(part)) for part in slices([batch], 200)])
@@ -245,10 +252,11 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     posts = written(distinct.select("id", "shingles").mapInArrow(post, f"mark bigint, id {kind}, alone bigint"), "fingerprints")
     shared.release()
-    group = Window.partitionBy("mark")
     # The head of a meeting is the set with the fewest fingerprints of its own: the text that the others are copies of.
-    heads = {"head": F.min(F.struct("alone", "id")).over(group)["id"], "first": F.min("id").over(group), "last": F.max("id").over(group)}
-    met = written(posts.withColumns(heads).filter("first < last").select("mark", "id", "head"), "meetings")
+    heads = posts.groupBy("mark").agg(F.min_by("id", "alone").alias("head"), F.min("id").alias("first"), F.max("id").alias("last"))
+    # Written before the join, which Spark can then split where very many sets share a fingerprint.
+    heads = written(heads.filter("first < last").select("mark", "head"), "heads")
+    met = written(posts.select("mark", "id").join(heads, "mark"), "meetings")
     # Most sets in a group of near copies link with the head they have most in common with ...
     nearest = (
         met.filter("id <> head")
@@ -257,12 +265,15 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
         .groupBy(F.col("id").alias("a"))
         .agg(F.max(F.struct("n", "head"))["head"].alias("b"))
     )
-    links = written(_similar(nearest, distinct), "links")
+    links = written(_similar(nearest, distinct).unionByName(own), "links")
     groups = written(components(links), "groups")
     # ... and only sets of different groups that share a fingerprint are left to compare, first by their short sketches.
-    placed = met.drop("head").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    placed = placed.withColumns({"l": F.min("component").over(group), "h": F.max("component").over(group)})
-    open_ = placed.filter("l < h").select("mark", "id", "component").join(distinct.select("id", "n_shingles", "short"), "id")
+    component = F.coalesce("component", "id")
+    placed = met.select("mark", "id").join(groups, "id", "left")
+    apart = placed.groupBy("mark").agg(F.min(component).alias("low"), F.max(component).alias("high")).filter("low < high")
+    apart = written(apart.select("mark"), "open-marks")
+    open_ = met.select("mark", "id").join(apart, "mark").join(groups, "id", "left").withColumn("component", component)
+    open_ = open_.join(distinct.select("id", "n_shingles", "short"), "id")
     open_ = written(open_, "open-meetings")
     one, other = open_.alias("one"), open_.alias("other")
     differ = sum(F.bit_count(F.col("one.short")[k].bitwiseXOR(F.col("other.short")[k])) for k in range(SHORT))
@@ -273,9 +284,7 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     more = _similar(pairs.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct(), distinct)
     groups = components(links.unionByName(more))
-    classes = member.join(groups, "id", "left").select(
-        F.col("doc_id").alias("_id"), F.coalesce("component", "id").alias("component_id")
-    )
+    classes = member.join(groups, "id", "left").groupBy(F.col("doc_id").alias("_id")).agg(F.min(component).alias("component_id"))
     return (
         sets.select("doc_id", "n_shingles")
         .join(classes, F.col("doc_id") == F.col("_id"), "left")

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from cardrisk.llm import nearest
@@ -44,3 +45,21 @@ def test_ties_and_unusable_rows(spark):
     few = nearest.nearest(df.filter("vec_id in (900, 901, 1000)"), F.col("vec_id") == 900).collect()
     assert [(r.vec_id, r["rank"]) for r in few] == [(901, 1)]
     assert nearest.nearest(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [float(i + 1), 1.0]) for i in range(30)] * 3 + [(0, [50.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest.nearest(df, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in got] == [(i, i, float(i)) for i in range(1, 11)]
+
+
+def test_recall_over_several_full_blocks(spark):
+    """Vectors without any structure are the hardest case: each has thousands of others nearly as close as its nearest."""
+    data = np.random.default_rng(3).normal(size=(45_000, 64))
+    data = (data / np.linalg.norm(data, axis=1, keepdims=True)).astype(np.float32)
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(data)), "embedding": list(data)}))
+    want = exact(list(enumerate(data)), range(0, len(data), 500), 10)
+    got = nearest.nearest(df, F.col("vec_id") % 500 == 0).collect()
+    hits = sum(r.vec_id in {i for i, _ in want[r.query_id]} for r in got)
+    assert len(got) == 10 * len(want) and hits >= 0.95 * len(got)

@@ -58,6 +58,26 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert link_classes(spark.createDataFrame([], "doc_id int, text string")).count() == 0
 
 
+def test_documents_with_several_texts(spark):
+    # Texts made up for the test: document 5 has a copy of 2's text and one that 9 nearly copies; 7 and 8 copy its third.
+    words = lambda start: [f"w{k}" for k in range(start, start + 60)]
+    first, second, third, other = (" ".join(words(s)) for s in (0, 100, 200, 300))
+    near = " ".join(words(100)[:-1] + ["end"])
+    rows = [(5, second), (5, first), (5, third), (2, first), (9, near), (7, third), (8, third), (3, other), (3, None)]
+    got = link_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, 2) for i in (2, 5, 7, 8, 9)} | {(3, 3)}
+
+
+def test_many_near_copies_of_one_text(spark):
+    # Made up for the test: one text with one word changed at each place in turn, and one half of it that links with nothing.
+    base = [f"w{k}" for k in range(400)]
+    texts = [" ".join(base[:k] + [f"new{k}"] + base[k + 1 :]) for k in range(400)] * 5 + [" ".join(base[:200])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = {r.component_id: r["count"] for r in link_classes(docs).groupBy("component_id").count().collect()}
+    assert counts == {0: 2000, 2000: 1}
+
+
 def test_sketches_never_overstate_the_difference():
     rng = np.random.default_rng(2)
     for size in (1, 30, 33, 500):
