@@ -18,18 +18,19 @@ from cardrisk.functions.columns import count_if
 SCORE_RANGES = 256
 
 
-def evaluation_rows(current: DataFrame, scores: DataFrame, run_id: str | None = None) -> DataFrame:
+def evaluation_rows(current: DataFrame, scores: DataFrame, run_id: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Labelled, predicted rows of each run's evaluation set.
 
     A run's rows (written-twice rows once) with is_test = 1, or with a null
     is_test, inner-joined to the current label. score = probability, else the
-    negated isolation-forest decision value.
+    negated isolation-forest decision value. ``keep`` names further columns: the amount or
+    those of the stored scores.
     """
     runs = scores if run_id is None else scores.filter(F.col("run_id") == F.lit(run_id))
     runs = runs.dropDuplicates(["run_id", "txn_id"]).filter(
         (F.col("is_test") == 1) | F.col("is_test").isNull()
     )
-    labels = current.select("txn_id", "is_fraud")
+    labels = current.select("txn_id", "is_fraud", "amount")
     rows = runs.join(labels, "txn_id", "inner").filter(
         F.col("is_fraud").isNotNull() & F.col("predicted_fraud").isNotNull()
     )
@@ -39,6 +40,7 @@ def evaluation_rows(current: DataFrame, scores: DataFrame, run_id: str | None =
         F.col("is_fraud").alias("label"),
         F.col("predicted_fraud").alias("predicted"),
         F.coalesce(F.col("probability"), -F.col("decision_value")).alias("score"),
+        *keep,
     )
 
 

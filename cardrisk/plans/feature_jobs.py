@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.operators import encoding, ensembles, features, metrics, patterns, quality, sampling, uploads
+from cardrisk.operators import encoding, ensembles, features, metrics, monitoring, patterns, quality, sampling, uploads
 from cardrisk.operators.current import DEFAULT_RUN, IFOREST_RUN, run_rows
 from cardrisk.plans.inputs import current
 from cardrisk.session import job_path
@@ -163,6 +163,18 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.compare_models(_eval_rows(spark, base_dir, None), _run_ids(spark, base_dir))
 
 
+def threshold_tradeoff(spark: SparkSession, base_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
+    """Frauds and fraud money caught, and false alarms, at every alert threshold of one run."""
+    scores = tables.risk_scores(spark, base_dir)
+    tested = metrics.evaluation_rows(current(spark, base_dir), scores, run_id, keep=("amount", "probability"))
+    return monitoring.threshold_tradeoff(tested.withColumn("risk_score", F.coalesce("probability", "predicted")))
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each week's transactions have moved from those each model run was trained on."""
+    return monitoring.feature_drift(current(spark, base_dir), tables.model_runs(spark, base_dir))
+
+
 def detection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.detection_summary(current(spark, base_dir), tables.risk_scores(spark, base_dir))
 

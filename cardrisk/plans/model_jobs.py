@@ -195,9 +195,9 @@ def train_and_score(spark: SparkSession, base_dir: str, feed: DataFrame | None =
     root = out or job_path(spark, base_dir, "models", "train_and_score")
     split = split_labelled(cur, test_size, seed)
     train = _training_rows(cur, split)
-    encoder = fit_encoder(train)
-    lr = fit_logistic(train, encoder, c=c)
+    lr = fit_logistic(train, c=c)
     rows = cur.filter(F.col("amount").isNotNull())
+    encoder = fit_encoder(rows)  # the forest learns from all rows, and so do its codes
     forest = iforest.fit_isolation_forest(encoder.transform(rows), FEATURES, n_trees, contamination, seed=seed)
     lr.write().overwrite().save(f"{root}/logistic_regression")
     encoder.write().overwrite().save(f"{root}/encoder")

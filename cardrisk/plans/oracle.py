@@ -947,3 +947,75 @@ _STATEMENTS.update(
         "risk_analysis_filter": (RISK_ANALYSIS_FILTER, ""),
     }
 )
+
+THRESHOLD_TRADEOFF = """
+SELECT t AS threshold, count(*) FILTER (WHERE s >= t) AS flagged_count, count(*) FILTER (WHERE s >= t AND is_fraud = 1) AS caught_frauds,
+       count(*) FILTER (WHERE s >= t AND is_fraud = 0) AS false_alarms,
+       coalesce(count(*) FILTER (WHERE s >= t AND is_fraud = 1) / nullif(count(*) FILTER (WHERE s >= t), 0), 0.0) AS "precision",
+       coalesce(count(*) FILTER (WHERE s >= t AND is_fraud = 1) / nullif(count(*) FILTER (WHERE is_fraud = 1), 0), 0.0) AS recall,
+       coalesce(sum(amount) FILTER (WHERE s >= t AND is_fraud = 1), 0.0) AS caught_amount,
+       coalesce(sum(amount) FILTER (WHERE s < t AND is_fraud = 1), 0.0) AS missed_amount
+FROM (SELECT k / 100.0::DOUBLE AS t FROM range(101) r(k)) LEFT JOIN
+     (SELECT risk_score AS s, is_fraud, amount FROM scored
+      WHERE coalesce(is_test, 1) = 1 AND is_fraud IS NOT NULL AND predicted_fraud IS NOT NULL) ON true
+GROUP BY t
+"""
+
+RESTATED_FRAUD_FIGURES = """
+SELECT d.txn_date, d.as_of_date, count(v.txn_id) AS transaction_count, count(v.is_fraud) AS labelled_count,
+       count(*) FILTER (WHERE v.is_fraud = 1) AS fraud_count, coalesce(sum(v.amount) FILTER (WHERE v.is_fraud = 1), 0.0) AS fraud_amount
+FROM (SELECT txn_date, came AS as_of_date FROM versions UNION SELECT txn_date, went FROM versions WHERE went IS NOT NULL) d
+LEFT JOIN versions v ON v.txn_date = d.txn_date AND v.came <= d.as_of_date AND (v.went IS NULL OR v.went > d.as_of_date)
+WHERE d.txn_date IS NOT NULL GROUP BY d.txn_date, d.as_of_date
+"""
+
+_VERSIONS = """
+versions AS (
+  SELECT txn_id, is_fraud, amount, CAST("timestamp" AS DATE) AS txn_date, CAST(ingested_at AS DATE) AS came,
+         CAST(lead(ingested_at) OVER (PARTITION BY txn_id ORDER BY ingested_at) AS DATE) AS went
+  FROM (SELECT DISTINCT ON (txn_id, ingested_at) * FROM card_txns)
+)
+"""
+
+FEATURE_DRIFT = """
+SELECT run_id, feature, week_start, CAST(sum(n) AS BIGINT) AS new_rows, 0.5 * sum(abs(n / week_rows - old_n / nullif(old_rows, 0))) AS drift
+FROM (SELECT w.run_id, w.feature, w.week_start, v.value,
+             (SELECT count(*) FROM watched x WHERE x.run_id = w.run_id AND x.feature = w.feature AND x.is_new
+                AND x.week_start = w.week_start AND x.value IS NOT DISTINCT FROM v.value) AS n,
+             (SELECT count(*) FROM watched x WHERE x.run_id = w.run_id AND x.feature = w.feature AND NOT x.is_new
+                AND x.value IS NOT DISTINCT FROM v.value) AS old_n,
+             w.week_rows, (SELECT count(*) FROM watched x WHERE x.run_id = w.run_id AND x.feature = w.feature AND NOT x.is_new) AS old_rows
+      FROM (SELECT run_id, feature, week_start, count(*) AS week_rows FROM watched WHERE is_new GROUP BY ALL) w
+      JOIN (SELECT DISTINCT run_id, feature, value FROM watched) v ON v.run_id = w.run_id AND v.feature = w.feature)
+GROUP BY run_id, feature, week_start
+"""
+
+_WATCHED = """
+watched AS (
+  SELECT run_id, feature, value, CAST(date_trunc('week', "timestamp") AS DATE) AS week_start, "timestamp" >= trained_at AS is_new
+  FROM model_runs r JOIN
+       (SELECT "timestamp", unnest(['amount', 'merchant_category', 'card_type', 'location']) AS feature,
+               unnest([CASE WHEN amount <= 0 THEN NULL WHEN amount <= 50 THEN 'very_low' WHEN amount <= 200 THEN 'low'
+                            WHEN amount <= 500 THEN 'medium' WHEN amount <= 1000 THEN 'high' WHEN amount > 1000 THEN 'very_high' END,
+                       merchant_category, card_type, location]) AS value
+        FROM cur WHERE "timestamp" IS NOT NULL) f
+  ON r.feature_names IS NULL OR list_contains(r.feature_names, f.feature)
+)
+"""
+
+ID_SEARCH_INDEX = """
+SELECT search_text, id_type, id, count(*) AS transaction_count
+FROM (SELECT 'transaction' AS id_type, CAST(txn_id AS VARCHAR) AS id FROM cur
+      UNION ALL SELECT 'user', user_id FROM cur WHERE user_id IS NOT NULL)
+JOIN (SELECT unnest(['000012', 'SER_00', '_0']) AS search_text) ON contains(lower(id), lower(search_text))
+GROUP BY search_text, id_type, id
+"""
+
+_STATEMENTS.update(
+    {
+        "threshold_tradeoff": (THRESHOLD_TRADEOFF, ""),
+        "restated_fraud_figures": (RESTATED_FRAUD_FIGURES, _VERSIONS),
+        "feature_drift": (FEATURE_DRIFT, _WATCHED),
+        "id_search_index": (ID_SEARCH_INDEX, ""),
+    }
+)

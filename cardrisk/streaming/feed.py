@@ -94,7 +94,7 @@ def _breakdown_totals(changes: DataFrame) -> DataFrame:
     )
 
 
-def _follow_feed(spark: SparkSession, base_dir: str) -> str:
+def follow_feed(spark: SparkSession, base_dir: str) -> str:
     """Bring the current transactions and the totals over them up to date with the feed; returns their folder."""
     root = stream_root(spark, "current_transactions", base_dir)
 
@@ -112,7 +112,7 @@ def _follow_feed(spark: SparkSession, base_dir: str) -> str:
 
 def upsert_current_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the feed into a table with the newest arrival of each txn_id, and read it."""
-    return state.read_state(spark, _follow_feed(spark, base_dir))
+    return state.read_state(spark, follow_feed(spark, base_dir))
 
 
 def stream_current_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def stream_current_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_live_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Totals over the current transactions: all, by day, by hour and by merchant category, corrections included."""
-    return state.read_totals(spark, _follow_feed(spark, base_dir), "totals", TOTALS_SCHEMA)
+    return state.read_totals(spark, follow_feed(spark, base_dir), "totals", TOTALS_SCHEMA)
 
 
 # --- stream_alerts --------------------------------------------------------------------------------

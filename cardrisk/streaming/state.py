@@ -54,6 +54,12 @@ def read_state(spark: SparkSession, root: str) -> DataFrame:
     return _rows(spark, root, _writers(spark, root))
 
 
+def changes_since(spark: SparkSession, root: str, batch: int | None) -> DataFrame:
+    """All changes of the complete batches after ``batch``, or of all of them."""
+    last = last_batch(spark, root)
+    return spark.read.parquet(f"{root}/changes").filter((F.col("batch") > (-1 if batch is None else batch)) & (F.col("batch") <= last))
+
+
 def merge_batch(root: str, batch: DataFrame, batch_id: int, newest: bool, then: Callable[[DataFrame, int | None], None] | None = None) -> None:
     """Bring the state up to date with ``batch``; the newest arrival of a txn_id counts, or else the oldest.
 
