@@ -1,6 +1,6 @@
 """Find all documents whose sets of word shingles have a Jaccard similarity of 0.75 or more.
 
-1. A pair of Bloom filters marks the shingles that occur in one document only. With
+1. Shingles are compared in parts to find those that occur in one document only. With
    more than a quarter of such shingles a document can't link with any other; most
    documents of a corpus leave here.
 2. The hash range of shingles is cut into more segments than two similar sets can
@@ -138,22 +138,20 @@ def _sets(docs: DataFrame, text: str) -> DataFrame:
     """Per row doc_id, n_shingles, key (digest of the set) and, where a link is possible, the set and its sketches."""
     texts = docs.select("doc_id", text_bytes(text).alias("text"))
     own = lambda batch: [shingles(t) for t in batch["text"].to_pylist()]
-    # Half of all shingles shows well enough how many a document has for itself.
-    half = lambda hashes: hashes[hashes & np.uint64(1) == 0]
-    joined = lambda sets: np.concatenate([np.empty(0, np.uint64), *sets])
-    every = lambda batch: joined([half(joined(own(part))) for part in slices([batch], 500)])
-    seen = repeats.build(texts.select("text"), every, repeats.filter_bits(docs.count(), 2048, 29), probes=1)
+    keys = lambda batch: [xxhash.xxh3_64_intdigest(t) for t in batch["text"].to_pylist()]
+
+    def bounded(batch: pa.RecordBatch) -> tuple[list[int], list[int], list[np.ndarray]]:
+        sets = own(batch)
+        # Half of all shingles shows well enough how many a document has for itself.
+        return keys(batch), [len(s) // 4 if len(s) else -1 for s in sets], [s[s & np.uint64(1) == 0] for s in sets]
+
+    seen = repeats.in_company(texts.select("text"), bounded, docs.count(), 2048)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 500):
             sets = own(batch)
             sizes = np.array([len(s) for s in sets])
-            flat = joined(sets)
-            alone = flat & np.uint64(1) == 0
-            alone[alone] = ~seen.repeated(flat[alone])
-            alone = np.append(0, np.cumsum(alone))
-            ends = np.cumsum(sizes)
-            linkable = (sizes > 0) & (4 * (alone[ends] - alone[ends - sizes]) <= sizes)
+            linkable = (sizes > 0) & seen.repeated(np.array(keys(batch), np.uint64))
             held = [s.tobytes() if ok else None for s, ok in zip(sets, linkable)]
             yield pa.RecordBatch.from_arrays(
                 [
