@@ -1,4 +1,4 @@
-"""Supervised fraud models: L2 logistic regression and random forest (MLlib).
+"""Supervised fraud models: L2 logistic regression (MLlib) and random forest.
 
 Logistic regression minimises C * sum(log loss) + ||w||^2 / 2, which is MLlib's
 objective with ``regParam = 1 / (C * n_train)`` and no internal
@@ -9,12 +9,13 @@ rows. l1 and elastic net map to ``elasticNetParam`` 1 and 0.5.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.models.prepare import FEATURE_NAMES, assembler, fit_encoder, fit_scaler
+from cardrisk.models.prepare import FEATURE_NAMES, assembler, feature_columns, fit_encoder, fit_scaler
+from cardrisk.models.random_forest import RandomForestModel, fit_forest
 
 PENALTY_MIX = {"l2": 0.0, "l1": 1.0, "elasticnet": 0.5}
 
@@ -55,38 +56,29 @@ def fit_random_forest(
     max_bins: int = 64,
     seed: int = 42,
     names: list[str] | None = None,
-) -> PipelineModel:
-    """Encoder + random forest (sqrt of the feature count per split, deepest depth MLlib allows)."""
+) -> RandomForestModel:
+    """Encoder + random forest (sqrt of the feature count per split)."""
     names = names or FEATURE_NAMES
     encoder = encoder or fit_encoder(train)
-    prepared = assembler("f_", names).transform(encoder.transform(train))
-    rf = RandomForestClassifier(
-        featuresCol="features",
-        labelCol="label",
-        numTrees=n_trees,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        featureSubsetStrategy="sqrt",
-        seed=seed,
-    )
-    model = rf.fit(prepared.withColumn("label", F.col("is_fraud").cast("double")))
-    return PipelineModel(stages=[*encoder.stages, assembler("f_", names), model])
+    return fit_forest(train, encoder, feature_columns(names), "is_fraud", n_trees, max_depth, max_bins, seed)
 
 
-def predict_probability(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def predict_probability(model: PipelineModel | RandomForestModel, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """txn_id (and ``keep``), probability = P(fraud) and predicted_fraud = probability >= 0.5."""
     keep = keep or ["txn_id"]
-    scored = model.transform(rows.filter(F.col("amount").isNotNull()))
-    p = vector_to_array("probability")[1]
+    rows = rows.filter(F.col("amount").isNotNull())
+    if isinstance(model, RandomForestModel):
+        scored, p = model.predict(rows, keep), F.col("probability")
+    else:
+        scored, p = model.transform(rows), vector_to_array("probability")[1]
     return scored.select(*keep, p.alias("probability"), F.when(p >= 0.5, 1).otherwise(0).cast("int").alias("predicted_fraud"))
 
 
-def importances(model: PipelineModel, names: list[str] | None = None) -> list[tuple[str, float]]:
+def importances(model: PipelineModel | RandomForestModel, names: list[str] | None = None) -> list[tuple[str, float]]:
     """(feature, importance): |coefficient| on scaled inputs, or impurity importance."""
     names = names or FEATURE_NAMES
-    last = model.stages[-1]
-    if hasattr(last, "coefficients"):
-        values = [abs(float(v)) for v in last.coefficients.toArray()]
+    if isinstance(model, RandomForestModel):
+        values = model.importances()
     else:
-        values = [float(v) for v in last.featureImportances.toArray()]
+        values = [abs(float(v)) for v in model.stages[-1].coefficients.toArray()]
     return list(zip(names, values))

@@ -58,7 +58,7 @@ def random_forest_scores(spark: SparkSession, base_dir: str, test_size: float =
     split = split_labelled(cur, test_size, seed)
     encoder = fit_encoder(cur)
     model = fit_random_forest(_training_rows(cur, split), encoder, seed=seed)
-    model.write().overwrite().save(out or job_path(spark, base_dir, "models", "random_forest"))
+    model.save(out or job_path(spark, base_dir, "models", "random_forest"))
     return _supervised_scores(cur, model, split)
 
 
