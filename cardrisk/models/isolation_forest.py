@@ -104,23 +104,29 @@ def pack_forest(nodes: pd.DataFrame) -> dict:
     }
 
 
-def mean_path(forest: dict, x: np.ndarray) -> np.ndarray:
-    """Mean isolation path length of each row of ``x`` over all trees, walked level by level."""
-    total = np.zeros(len(x))
-    rows = np.arange(len(x))
-    feature, threshold, left, right = forest["feature"], forest["threshold"], forest["left"], forest["right"]
-    for start in forest["offsets"]:
+def mean_paths(forest: dict, x: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
+    """For each of ``sizes``, ascending, the mean isolation path length of each row of ``x`` over so many first trees.
+
+    All trees are walked level by level; a leaf leads to itself.
+    """
+    feature, threshold, leaf_term = forest["feature"], forest["threshold"], forest["leaf_term"]
+    leaf, here = feature < 0, np.arange(len(feature))
+    child = np.stack([np.where(leaf, here, forest["right"]), np.where(leaf, here, forest["left"])], axis=1).ravel()
+    feature = np.where(leaf, 0, feature)
+    values, rows = np.ascontiguousarray(x).ravel(), np.arange(len(x)) * x.shape[1]
+    total, means = np.zeros(len(x)), []
+    for tree, start in enumerate(forest["offsets"], 1):
         at = np.full(len(x), start, dtype=np.int64)
         for _ in range(forest["max_depth"]):
-            f = feature[at]
-            inner = f >= 0
-            if not inner.any():
-                break
-            value = x[rows, np.where(inner, f, 0)]
-            nxt = np.where(value < threshold[at], left[at], right[at])
-            at = np.where(inner, nxt, at)
-        total += forest["leaf_term"][at]
-    return total / forest["n_trees"]
+            at = child.take(2 * at + (values.take(rows + feature.take(at)) < threshold.take(at)))
+        total += leaf_term.take(at)
+        means += [total / tree for size in sizes if size == tree]
+    return means
+
+
+def mean_path(forest: dict, x: np.ndarray) -> np.ndarray:
+    """Mean isolation path length of each row of ``x`` over all trees."""
+    return mean_paths(forest, x, [forest["n_trees"]])[0]
 
 
 @dataclass

@@ -146,21 +146,19 @@ def tune_isolation_forest(spark: SparkSession, base_dir: str, seed: int = 42) ->
     encoder = fit_encoder(rows)
     encoded = encoder.transform(rows).select("txn_id", *FEATURES).persist()
     forest = iforest.fit_isolation_forest(encoded, FEATURES, max(TREE_GRID), 0.05, seed=seed)
-    packs = {k: iforest.pack_forest(forest.nodes[forest.nodes["tree"] < k]) for k in TREE_GRID}
-    packed = spark.sparkContext.broadcast(packs)
+    packed = spark.sparkContext.broadcast(iforest.pack_forest(forest.nodes))
     norm = float(iforest.average_path_length([forest.psi])[0]) or 1.0
     cols = list(FEATURES)
     schema = T.StructType([T.StructField(f"s{k}", T.DoubleType()) for k in TREE_GRID])
 
-    walk = iforest.mean_path
+    walk = iforest.mean_paths
 
     def run(batches):
         import pandas as pd
 
-        forests = packed.value
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype=float)
-            yield pd.DataFrame({f"s{k}": np.power(2.0, -walk(forests[k], x) / norm) for k in grid})
+            yield pd.DataFrame({f"s{k}": np.power(2.0, -path / norm) for k, path in zip(grid, walk(packed.value, x, grid))})
 
     grid = list(TREE_GRID)
 
