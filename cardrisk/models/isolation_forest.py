@@ -8,9 +8,10 @@
   feature at a uniform point between its minimum and maximum, down to depth
   ``ceil(log2 psi)``. The result is a node table of at most
   ``trees * (2 psi - 1)`` rows.
-* Score: the node table is broadcast and ``mapInPandas`` walks all trees for a
-  batch of rows at once with NumPy. Path length is leaf depth plus
-  ``c(leaf size)``; the anomaly score is ``2 ** (-mean path / c(psi))``.
+* Score: the node table is broadcast and ``mapInPandas`` walks all trees with
+  NumPy, once for all rows of a task that lie between the same split points. Path
+  length is leaf depth plus ``c(leaf size)``; the anomaly score is
+  ``2 ** (-mean path / c(psi))``.
 * Cut: rows score as anomalies above the ``1 - contamination`` quantile of
   the training scores; ``decision_value = cut - anomaly_score``.
 """
@@ -129,6 +130,46 @@ def mean_path(forest: dict, x: np.ndarray) -> np.ndarray:
     return mean_paths(forest, x, [forest["n_trees"]])[0]
 
 
+class PathFinder:
+    """Gives what ``mean_paths`` does, but walks the trees only for rows unlike all earlier ones.
+
+    Trees compare a value with split points only, so rows whose values lie between the
+    same ones (a cell) take the same paths.
+    """
+
+    #: Cells whose paths are kept, which bounds a task's memory.
+    KEPT = 1 << 20
+
+    def __init__(self, forest: dict, sizes: list[int], features: int):
+        self.forest, self.sizes = forest, sizes
+        inner = forest["feature"] >= 0
+        self.splits = [np.unique(forest["threshold"][inner & (forest["feature"] == f)]) for f in range(features)]
+        self.numbered = math.prod(len(s) + 1 for s in self.splits) < 2**63
+        self._forget()
+
+    def _forget(self) -> None:
+        self.cells, self.paths = np.empty(0, np.int64), np.empty((len(self.sizes), 0))
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        """One row of mean paths for each of the sizes."""
+        if not self.numbered:
+            return np.stack(mean_paths(self.forest, x, self.sizes))
+        cell = np.zeros(len(x), np.int64)
+        for f, splits in enumerate(self.splits):
+            cell = cell * (len(splits) + 1) + np.searchsorted(splits, x[:, f], side="right")
+        own, first, at = np.unique(cell, return_index=True, return_inverse=True)
+        new = ~np.isin(own, self.cells, assume_unique=True)
+        if new.any():
+            if len(self.cells) > self.KEPT:
+                self._forget()
+                new[:] = True
+            cells = np.concatenate([self.cells, own[new]])
+            paths = np.concatenate([self.paths, np.stack(mean_paths(self.forest, x[first[new]], self.sizes))], axis=1)
+            order = np.argsort(cells, kind="stable")
+            self.cells, self.paths = cells[order], paths[:, order]
+        return self.paths[:, np.searchsorted(self.cells, own)[at]]
+
+
 @dataclass
 class IsolationForestModel:
     nodes: pd.DataFrame
@@ -155,9 +196,9 @@ class IsolationForestModel:
 
         def run(batches):
             forest = packed.value
+            paths = PathFinder(forest, [forest["n_trees"]], len(cols))
             for pdf in batches:
-                x = pdf[cols].to_numpy(dtype=float)
-                s = np.power(2.0, -mean_path(forest, x) / norm)
+                s = np.power(2.0, -paths(pdf[cols].to_numpy(dtype=float))[0] / norm)
                 out = pdf[keep].copy()
                 out["anomaly_score"] = s
                 out["decision_value"] = cut - s
@@ -190,9 +231,10 @@ def _sample(rows: DataFrame, n: int, trees: int, psi: int, seed: int) -> DataFra
     share = min(1.0, (2 * psi + 100) / n)
     cut = min(int(share * 2**64) - 2**63, 2**63 - 1)
     key = lambda tree: F.xxhash64(F.lit(seed), tree, F.col("txn_id"))
-    drawn = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: key(tree) <= F.lit(cut))
+    # A plain filter of exploded rows is compiled; a function over an array is not, and takes many times as long.
+    drawn = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).filter(key(F.col("tree")) <= F.lit(cut))
     first = Window.partitionBy("tree").orderBy(key(F.col("tree")), "txn_id")
-    return rows.withColumn("tree", F.explode(drawn)).withColumn("_k", F.row_number().over(first)).filter(F.col("_k") <= psi).drop("_k")
+    return drawn.withColumn("_k", F.row_number().over(first)).filter(F.col("_k") <= psi).drop("_k")
 
 
 def fit_isolation_forest(

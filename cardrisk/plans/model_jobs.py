@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardrisk.llm.storage import written
 from cardrisk.models import isolation_forest as iforest
 from cardrisk.models.prepare import FEATURE_NAMES, feature_columns, fit_encoder
 from cardrisk.models.supervised import fit_logistic, fit_random_forest, importances, predict_probability
@@ -27,67 +28,68 @@ def split_labelled(cur: DataFrame, test_size: float = 0.2, seed: int = 42) -> Da
     return sampling.stratified_split(labelled, test_size, seed).select("txn_id", "is_test")
 
 
-def _training_rows(cur: DataFrame, split: DataFrame) -> DataFrame:
-    return cur.join(split.filter(F.col("is_test") == 0), "txn_id").filter(F.col("amount").isNotNull())
+def model_rows(cur: DataFrame) -> DataFrame:
+    """What the models read of each current row, written once: fitting passes over it many times."""
+    return written(cur.select("txn_id", "is_fraud", *FEATURE_NAMES), "model-rows")
 
 
-def _supervised_scores(cur: DataFrame, model: PipelineModel, split: DataFrame) -> DataFrame:
-    preds = predict_probability(model, cur)
-    return (
-        cur.select("txn_id")
-        .join(preds, "txn_id", "left")
-        .join(split, "txn_id", "left")
-        .select("txn_id", "probability", "predicted_fraud", "is_test")
-    )
+def split_rows(cur: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """``model_rows`` with ``is_test`` (stratified, seeded), which is null for rows without a label."""
+    rows = model_rows(cur)
+    split = sampling.stratified_split(rows.filter("is_fraud IS NOT NULL"), test_size, seed)
+    return written(split.unionByName(rows.filter("is_fraud IS NULL"), allowMissingColumns=True), "split-rows")
+
+
+def _training_rows(rows: DataFrame) -> DataFrame:
+    return rows.filter("is_test = 0 AND amount IS NOT NULL")
+
+
+def _with_unscored(scored: DataFrame, rows: DataFrame) -> DataFrame:
+    """``scored`` and those of ``rows`` that have no amount, whose scores are null."""
+    known = [c for c in scored.columns if c in rows.columns]
+    return scored.unionByName(rows.filter("amount IS NULL").select(*known), allowMissingColumns=True)
+
+
+def _supervised_scores(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    scored = _with_unscored(predict_probability(model, rows, ["txn_id", "is_test"]), rows)
+    return scored.select("txn_id", "probability", "predicted_fraud", "is_test")
 
 
 def logistic_regression_scores(spark: SparkSession, base_dir: str, c: float = 1.0, test_size: float = 0.2,
                                seed: int = 42, out: str | None = None) -> DataFrame:
     """Fit L2 logistic regression on the stratified training split; score every current row; save the model."""
-    cur = current(spark, base_dir)
-    split = split_labelled(cur, test_size, seed)
-    encoder = fit_encoder(cur)
-    model = fit_logistic(_training_rows(cur, split), encoder, c=c)
+    rows = split_rows(current(spark, base_dir), test_size, seed)
+    model = fit_logistic(_training_rows(rows), fit_encoder(rows), c=c)
     model.write().overwrite().save(out or job_path(spark, base_dir, "models", "logistic_regression"))
-    return _supervised_scores(cur, model, split)
+    return _supervised_scores(rows, model)
 
 
 def random_forest_scores(spark: SparkSession, base_dir: str, test_size: float = 0.2, seed: int = 42,
                          out: str | None = None) -> DataFrame:
-    cur = current(spark, base_dir)
-    split = split_labelled(cur, test_size, seed)
-    encoder = fit_encoder(cur)
-    model = fit_random_forest(_training_rows(cur, split), encoder, seed=seed)
+    rows = split_rows(current(spark, base_dir), test_size, seed)
+    model = fit_random_forest(_training_rows(rows), fit_encoder(rows), seed=seed)
     model.save(out or job_path(spark, base_dir, "models", "random_forest"))
-    return _supervised_scores(cur, model, split)
-
-
-def _iforest_scores(cur: DataFrame, encoder: PipelineModel, forest: iforest.IsolationForestModel) -> DataFrame:
-    scored = forest.score(encoder.transform(cur.filter(F.col("amount").isNotNull())))
-    return cur.select("txn_id").join(scored, "txn_id", "left").select(
-        "txn_id", "anomaly_score", "decision_value", "predicted_fraud"
-    )
+    return _supervised_scores(rows, model)
 
 
 def isolation_forest_scores(spark: SparkSession, base_dir: str, contamination: float = 0.05, n_trees: int = 100,
                             seed: int = 42, out: str | None = None) -> DataFrame:
     """Fit the isolation forest on all current rows; mark the most isolated share; save the forest."""
-    cur = current(spark, base_dir)
+    cur = model_rows(current(spark, base_dir))
     rows = cur.filter(F.col("amount").isNotNull())
     encoder = fit_encoder(rows)
-    forest = iforest.fit_isolation_forest(encoder.transform(rows), FEATURES, n_trees, contamination, seed=seed)
+    encoded = encoder.transform(rows)
+    forest = iforest.fit_isolation_forest(encoded, FEATURES, n_trees, contamination, seed=seed)
     target = out or job_path(spark, base_dir, "models", "isolation_forest")
     encoder.write().overwrite().save(f"{target}/encoder")
     forest.save(spark, f"{target}/forest")
-    return _iforest_scores(cur, encoder, forest)
+    return _with_unscored(forest.score(encoded), cur)
 
 
 def feature_importance(spark: SparkSession, base_dir: str, top_n: int = 10, seed: int = 42) -> DataFrame:
     """Top features per model: |coefficient| (logistic), impurity (forest), 1.0 each (isolation forest)."""
-    cur = current(spark, base_dir)
-    split = split_labelled(cur, 0.2, seed)
-    train = _training_rows(cur, split)
-    encoder = fit_encoder(cur)
+    table = split_rows(current(spark, base_dir), 0.2, seed)
+    train, encoder = _training_rows(table), fit_encoder(table)
     rows = [("logistic_regression", n, v) for n, v in importances(fit_logistic(train, encoder))]
     rows += [("random_forest", n, v) for n, v in importances(fit_random_forest(train, encoder, seed=seed))]
     rows += [("isolation_forest", n, 1.0) for n in FEATURE_NAMES]
@@ -105,24 +107,18 @@ def _auc(rows: DataFrame) -> DataFrame:
 
 def cross_validate(spark: SparkSession, base_dir: str, k: int = 5, c: float = 1.0, seed: int = 42) -> DataFrame:
     """Stratified k-fold ROC AUC of the L2 logistic regression; mean and population std on every row."""
-    cur = current(spark, base_dir)
-    labelled = cur.filter(F.col("is_fraud").isNotNull())
-    folds = sampling.stratified_folds(labelled.select("txn_id", "is_fraud"), k, seed).select("txn_id", "fold")
-    data = labelled.join(folds, "txn_id").persist()
+    cur = model_rows(current(spark, base_dir))
+    data = written(sampling.stratified_folds(cur.filter("is_fraud IS NOT NULL"), k, seed), "folds")
     encoder = fit_encoder(cur)
-    results = []
+    scored = None
     for fold in range(1, k + 1):
-        train = data.filter((F.col("fold") != fold) & F.col("amount").isNotNull())
-        test = data.filter(F.col("fold") == fold)
-        model = fit_logistic(train, encoder, c=c)
-        preds = predict_probability(model, test, keep=["txn_id", "is_fraud"])
-        rows = preds.select(
-            F.lit(str(fold)).alias("run_id"), "txn_id", F.col("is_fraud").alias("label"),
-            F.col("predicted_fraud").alias("predicted"), F.col("probability").alias("score"),
-        )
-        auc = _auc(rows).first()
-        results.append((fold, test.count(), float(auc["roc_auc"]) if auc and auc["roc_auc"] is not None else None))
-    data.unpersist()
+        model = fit_logistic(data.filter((F.col("fold") != fold) & F.col("amount").isNotNull()), encoder, c=c)
+        found = predict_probability(model, data.filter(F.col("fold") == fold), keep=["fold", "is_fraud"])
+        found = found.select(F.col("fold").alias("run_id"), F.col("is_fraud").alias("label"), F.col("probability").alias("score"))
+        scored = found if scored is None else scored.unionByName(found)
+    areas = {r["run_id"]: r["roc_auc"] for r in _auc(written(scored, "fold-scores")).collect()}
+    sizes = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
+    results = [(fold, sizes.get(fold, 0), areas.get(fold)) for fold in range(1, k + 1)]
     aucs = np.array([r[2] for r in results if r[2] is not None], dtype=float)
     mean, std = (float(aucs.mean()), float(aucs.std())) if len(aucs) else (None, None)
     return spark.createDataFrame(
@@ -141,24 +137,24 @@ def tune_isolation_forest(spark: SparkSession, base_dir: str, seed: int = 42) ->
     One 200-tree forest is grown; the five tree counts are its first trees,
     scored in one pass, and each contamination is a cut of those scores.
     """
-    cur = current(spark, base_dir)
-    rows = cur.filter(F.col("amount").isNotNull())
+    rows = model_rows(current(spark, base_dir)).filter(F.col("amount").isNotNull())
     encoder = fit_encoder(rows)
-    encoded = encoder.transform(rows).select("txn_id", *FEATURES).persist()
+    encoded = encoder.transform(rows).select("txn_id", *FEATURES)
     forest = iforest.fit_isolation_forest(encoded, FEATURES, max(TREE_GRID), 0.05, seed=seed)
     packed = spark.sparkContext.broadcast(iforest.pack_forest(forest.nodes))
     norm = float(iforest.average_path_length([forest.psi])[0]) or 1.0
     cols = list(FEATURES)
     schema = T.StructType([T.StructField(f"s{k}", T.DoubleType()) for k in TREE_GRID])
 
-    walk = iforest.mean_paths
+    finder = iforest.PathFinder
 
     def run(batches):
         import pandas as pd
 
+        paths = finder(packed.value, grid, len(cols))
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype=float)
-            yield pd.DataFrame({f"s{k}": np.power(2.0, -path / norm) for k, path in zip(grid, walk(packed.value, x, grid))})
+            yield pd.DataFrame({f"s{k}": np.power(2.0, -path / norm) for k, path in zip(grid, paths(x))})
 
     grid = list(TREE_GRID)
 
@@ -173,7 +169,6 @@ def tune_isolation_forest(spark: SparkSession, base_dir: str, seed: int = 42) ->
         ]
     ).first()
     scores.unpersist()
-    encoded.unpersist()
     grid = []
     for i, c in enumerate(CONTAMINATION_GRID):
         for k in TREE_GRID:
@@ -191,10 +186,9 @@ def train_and_score(spark: SparkSession, base_dir: str, feed: DataFrame | None =
     combine the flags, and write the scored table, the models and their test metrics."""
     cur = current(spark, base_dir) if feed is None else feed
     root = out or job_path(spark, base_dir, "models", "train_and_score")
-    split = split_labelled(cur, test_size, seed)
-    train = _training_rows(cur, split)
-    lr = fit_logistic(train, c=c)
-    rows = cur.filter(F.col("amount").isNotNull())
+    table = split_rows(cur, test_size, seed)
+    lr = fit_logistic(_training_rows(table), c=c)
+    rows = table.filter(F.col("amount").isNotNull())
     encoder = fit_encoder(rows)  # the forest learns from all rows, and so do its codes
     forest = iforest.fit_isolation_forest(encoder.transform(rows), FEATURES, n_trees, contamination, seed=seed)
     lr.write().overwrite().save(f"{root}/logistic_regression")
@@ -203,10 +197,9 @@ def train_and_score(spark: SparkSession, base_dir: str, feed: DataFrame | None =
     meta = {"model_type": "isolation_forest+logistic_regression", "feature_names": FEATURE_NAMES,
             "contamination": contamination, "n_estimators": n_trees, "c": c, "test_size": test_size, "seed": seed}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{root}/meta")
-    scored = score_rows(cur, SavedModels(encoder, lr, forest), split)
-    table = write_table(scored, f"{root}/scored")
-    _write_test_metrics(table, cur, f"{root}/test_metrics")
-    return table
+    scored = write_table(score_rows(table, SavedModels(encoder, lr, forest)), f"{root}/scored")
+    _write_test_metrics(scored, table, f"{root}/test_metrics")
+    return scored
 
 
 class SavedModels:
@@ -230,28 +223,25 @@ class SavedModels:
         )
 
 
-def score_rows(rows: DataFrame, models: SavedModels, split: DataFrame | None = None) -> DataFrame:
-    """if_prediction, lr_probability, is_test, predicted_fraud (either flags) and risk_score per row."""
-    with_amount = rows.filter(F.col("amount").isNotNull())
-    lr = predict_probability(models.lr, with_amount)
-    flags = models.forest.score(models.encoder.transform(with_amount)).select(
-        "txn_id", F.col("predicted_fraud").alias("if_prediction")
-    )
-    out = rows.select("txn_id").join(flags, "txn_id", "left").join(
-        lr.select("txn_id", F.col("probability").alias("lr_probability"), F.col("predicted_fraud").alias("_lr_flag")),
-        "txn_id",
-        "left",
+def score_rows(rows: DataFrame, models: SavedModels) -> DataFrame:
+    """if_prediction, lr_probability, is_test, predicted_fraud (either flags) and risk_score per row.
+
+    Both models score a row in one pass; ``is_test`` is null unless ``rows`` have it.
+    """
+    if "is_test" not in rows.columns:
+        rows = rows.withColumn("is_test", F.lit(None).cast("int"))
+    rows = rows.select("txn_id", "is_test", *FEATURE_NAMES)
+    lr = predict_probability(models.lr, rows, keep=rows.columns).withColumnsRenamed(
+        {"probability": "lr_probability", "predicted_fraud": "lr_flag"}
     )
-    if split is not None:
-        out = out.join(split, "txn_id", "left")
-    else:
-        out = out.withColumn("is_test", F.lit(None).cast("int"))
-    return out.select(
+    own = ["txn_id", "is_test", "lr_probability", "lr_flag"]
+    both = models.forest.score(models.encoder.transform(lr), keep=own).withColumnRenamed("predicted_fraud", "if_prediction")
+    return _with_unscored(both, rows).select(
         "txn_id",
-        F.col("if_prediction").cast("int").alias("if_prediction"),
+        "if_prediction",
         "lr_probability",
-        F.col("is_test").cast("int").alias("is_test"),
-        F.greatest("if_prediction", "_lr_flag").cast("int").alias("predicted_fraud"),
+        "is_test",
+        F.greatest("if_prediction", "lr_flag").cast("int").alias("predicted_fraud"),
         F.col("lr_probability").alias("risk_score"),
     )
 
