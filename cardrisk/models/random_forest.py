@@ -4,8 +4,7 @@
   has few, else at quantiles. Trees split between bins only, so rows in the same bins
   are alike to them and are counted per cell (a combination of bins) in one pass.
 * Grow: each tree draws its rows with replacement: a cell of n rows gets a Poisson(n)
-  weight, the sum of n draws. ``groupBy(tree).applyInPandas`` grows every tree in its own
-  task, level by level, by the largest gain in Gini impurity among the features tried at a
+  weight, the sum of n draws. ``mapInPandas`` grows every tree in its own task, level by level, by the largest gain in Gini impurity among the features tried at a
   node. Two leaves that predict the same class are merged.
 * Score: all trees are walked once for each cell that occurs, and rows take their cell's
   probability, the trees' mean share of class 1.
@@ -16,6 +15,7 @@ from __future__ import annotations
 import json
 import math
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,17 +41,19 @@ CHUNK = 8192
 def bin_edges(rows: DataFrame, cols: list[str], max_bins: int) -> list[list[float]]:
     """For each column the values at which a new bin begins, at most ``max_bins - 1``."""
     probs = [i / max_bins for i in range(1, max_bins)]
-    wanted = [F.percentile_approx(c, probs, 100000).alias(f"q{i}") for i, c in enumerate(cols)]
-    stats = rows.agg(*wanted, *[F.approx_count_distinct(c, 0.01).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    stats = rows.agg(*[F.approx_count_distinct(c, 0.01).alias(f"n{i}") for i, c in enumerate(cols)]).first()
     few = [i for i in range(len(cols)) if stats[f"n{i}"] <= 1.1 * max_bins]
     values = rows.agg(F.lit(0), *[F.sort_array(F.collect_set(cols[i])).alias(f"v{i}") for i in few]).first()
+    # Quantiles cost most, and features with few values need none.
+    many = [i for i in range(len(cols)) if i not in few or len(values[f"v{i}"]) > max_bins]
+    cut = rows.agg(F.lit(0), *[F.percentile_approx(cols[i], probs, 100000).alias(f"q{i}") for i in many]).first()
     edges = []
     for i in range(len(cols)):
-        held = values[f"v{i}"] if i in few else []
-        if i in few and len(held) <= max_bins:
-            cuts = [(a + b) / 2 for a, b in zip(held, held[1:])]
+        if i in many:
+            cuts = sorted(set(cut[f"q{i}"]))
         else:
-            cuts = sorted(set(stats[f"q{i}"]))
+            held = values[f"v{i}"]
+            cuts = [(a + b) / 2 for a, b in zip(held, held[1:])]
         edges.append([float(c) for c in cuts if math.isfinite(c)] or [0.0])
     return edges
 
@@ -165,7 +167,9 @@ class RandomForestModel:
             own, bins = held.value
             return pd.DataFrame({"cell": own, "share": leaf_shares(nodes, bins)})
 
-        shares = self.nodes.groupBy("tree").applyInPandas(walk, "cell bigint, share double")
+        # The node table is small, and Spark would put all its trees into one task if their number weren't given.
+        trees = self.nodes.repartition(self.nodes.select("tree").distinct().count(), "tree")
+        shares = trees.groupBy("tree").applyInPandas(walk, "cell bigint, share double")
         means = shares.groupBy("cell").agg(F.avg("share").alias("probability"))
         return placed.join(means, "cell").select(*keep, "probability")
 
@@ -203,8 +207,7 @@ def fit_forest(
     held = spark.sparkContext.broadcast((bins, counts["zeros"].to_numpy(np.int64), counts["ones"].to_numpy(np.int64)))
     tries = math.ceil(math.sqrt(len(cols)))
 
-    def grow(trees: pd.DataFrame) -> pd.DataFrame:
-        tree = int(trees["tree"].iloc[0])
+    def grow(tree: int) -> pd.DataFrame:
         rng = np.random.default_rng([seed, tree])
         bins, *counts = held.value
         zeros, ones = (rng.poisson(c).astype(float) for c in counts)
@@ -221,6 +224,10 @@ def fit_forest(
         nodes.insert(0, "tree", tree)
         return nodes[reached]
 
-    numbers = spark.range(n_trees, numPartitions=n_trees).select(F.col("id").cast("int").alias("tree"))
-    model.nodes = written(numbers.groupBy("tree").applyInPandas(grow, NODE_SCHEMA), "forest-nodes")
+    def grow_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for numbers in batches:
+            yield from map(grow, numbers["id"].tolist())
+
+    numbers = spark.range(n_trees, numPartitions=n_trees)  # a task for each tree
+    model.nodes = written(numbers.mapInPandas(grow_all, NODE_SCHEMA), "forest-nodes")
     return model
