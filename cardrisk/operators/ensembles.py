@@ -1,12 +1,12 @@
 """Combining stored model runs per transaction, and scaling isolation-forest decisions.
 
-Members are stacked (union) and grouped once by txn_id, so each combination is
-one shuffle regardless of how many runs take part.
+Scores are grouped once by txn_id, with one value for each member run, so each
+combination is one shuffle regardless of how many runs take part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators.current import IFOREST_RUN, DEFAULT_RUN
@@ -14,44 +14,42 @@ from cardrisk.operators.current import IFOREST_RUN, DEFAULT_RUN
 DEFAULT_MEMBERS = (IFOREST_RUN, DEFAULT_RUN)
 
 
-def member_rows(scores: DataFrame, members: dict[str, float]) -> DataFrame:
-    """Rows of the member runs (written-twice rows once) with each run's weight."""
-    weights = scores.sparkSession.createDataFrame(list(members.items()), "run_id string, _weight double")
-    runs = scores.join(F.broadcast(weights), "run_id").dropDuplicates(["run_id", "txn_id"])
-    return runs
+def member_values(scores: DataFrame, members, value: Column) -> DataFrame:
+    """Per txn_id of the member runs ``value`` of each run, in columns m0, m1, ...
+
+    Rows written twice are equal, so the largest value is that of either: tasks hold a
+    number for each run and no rows to compare.
+    """
+    of_run = [F.max(F.when(F.col("run_id") == run, value)).alias(f"m{i}") for i, run in enumerate(members)]
+    return scores.filter(F.col("run_id").isin(list(members))).groupBy("txn_id").agg(*of_run)
+
+
+def weighted_mean(weights: list[float]) -> Column:
+    """The mean of the columns m0, m1, ... without nulls; null when there is none."""
+    values = [(F.col(f"m{i}"), F.lit(float(w))) for i, w in enumerate(weights)]
+    total = sum((F.coalesce(w * v, F.lit(0.0)) for v, w in values), F.lit(0.0))
+    return F.try_divide(total, sum((F.when(v.isNotNull(), w).otherwise(0.0) for v, w in values), F.lit(0.0)))
 
 
 def ensemble_any(scores: DataFrame, members=DEFAULT_MEMBERS) -> DataFrame:
     """1 when some member flagged the row, 0 when all non-null votes are 0, null without votes."""
-    rows = member_rows(scores, {m: 1.0 for m in members})
+    rows = scores.filter(F.col("run_id").isin(list(members)))
     return rows.groupBy("txn_id").agg(F.max("predicted_fraud").cast("int").alias("any_flag"))
 
 
 def ensemble_vote(scores: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """Weighted majority of the members' 0/1 decisions (>= 0.5 gives 1)."""
     weights = weights or {m: 1.0 for m in DEFAULT_MEMBERS}
-    rows = member_rows(scores, weights)
-    voted = F.col("predicted_fraud").isNotNull()
-    agg = rows.groupBy("txn_id").agg(
-        F.sum(F.when(voted, F.col("_weight") * F.col("predicted_fraud"))).alias("_yes"),
-        F.sum(F.when(voted, F.col("_weight"))).alias("_w"),
-    )
-    mean = F.try_divide(F.col("_yes"), F.col("_w"))
-    return agg.select("txn_id", F.when(mean >= 0.5, 1).when(mean.isNotNull(), 0).cast("int").alias("ensemble_prediction"))
+    mean = weighted_mean(list(weights.values()))
+    rows = member_values(scores, weights, F.col("predicted_fraud"))
+    return rows.select("txn_id", F.when(mean >= 0.5, 1).when(mean.isNotNull(), 0).cast("int").alias("ensemble_prediction"))
 
 
 def ensemble_probability(scores: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """Weighted mean of the members' probabilities (a decision stands in for a missing probability)."""
     weights = weights or {m: 1.0 for m in DEFAULT_MEMBERS}
-    rows = member_rows(scores, weights).withColumn(
-        "_p", F.coalesce(F.col("probability"), F.col("predicted_fraud").cast("double"))
-    )
-    has = F.col("_p").isNotNull()
-    agg = rows.groupBy("txn_id").agg(
-        F.sum(F.when(has, F.col("_weight") * F.col("_p"))).alias("_num"),
-        F.sum(F.when(has, F.col("_weight"))).alias("_den"),
-    )
-    return agg.select("txn_id", F.try_divide(F.col("_num"), F.col("_den")).alias("ensemble_probability"))
+    rows = member_values(scores, weights, F.coalesce("probability", F.col("predicted_fraud").cast("double")))
+    return rows.select("txn_id", weighted_mean(list(weights.values())).alias("ensemble_probability"))
 
 
 def anomaly_probability(run: DataFrame, value: str = "decision_value") -> DataFrame:

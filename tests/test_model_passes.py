@@ -4,8 +4,10 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardrisk.models import isolation_forest as iforest
+from cardrisk.operators.ensembles import ensemble_probability, ensemble_vote
 from cardrisk.plans import model_jobs
 
 JOBS = ["train_and_score", "feature_importance", "cross_validate"]
@@ -44,3 +46,15 @@ def test_rows_between_the_same_splits_are_walked_once(monkeypatch):
     for part in (slice(0, 300), slice(200, 500), slice(0, 500)):
         assert (paths(points[part]) == np.stack(want)[:, part]).all()
     assert sum(walked) <= 500
+
+
+def test_ensembles_keep_numbers_only(spark):
+    runs = {"a": 1.0, "b": 2.0}
+    rows = [("a", 1, 1, 0.9), ("a", 1, 1, 0.9), ("b", 1, 0, 0.3), ("a", 2, 1, None), ("b", 3, None, None), ("c", 4, 1, 1.0)]
+    scores = spark.createDataFrame(rows, "run_id string, txn_id bigint, predicted_fraud int, probability double")
+    mean = {r[0]: r[1] for r in ensemble_probability(scores, runs).collect()}
+    assert mean == {1: pytest.approx(0.5), 2: 1.0, 3: None}
+    votes = ensemble_vote(scores, runs)
+    assert {r[0]: r[1] for r in votes.collect()} == {1: 0, 2: 1, 3: None}
+    # One shuffle; a comparison of whole rows would need another.
+    assert votes.groupBy().agg(F.count("*"))._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
