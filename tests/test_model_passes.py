@@ -1,5 +1,6 @@
-"""Model jobs find the current transactions once, however often they read them."""
+"""Model jobs and requested reports find the current transactions once, however often they read them."""
 
+import datetime as dt
 import tempfile
 
 import numpy as np
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cardrisk.models import isolation_forest as iforest
 from cardrisk.operators.ensembles import ensemble_probability, ensemble_vote
-from cardrisk.plans import model_jobs
+from cardrisk.plans import model_jobs, report_exports
+from cardrisk.sources import tables
 
 JOBS = ["train_and_score", "feature_importance", "cross_validate"]
 
@@ -31,6 +33,22 @@ def test_models_find_current_rows_once(spark, monkeypatch, job):
     assert found and seen.value == 600
 
 
+def test_requested_reports_share_the_current_rows(spark, monkeypatch):
+    base, day = tempfile.mkdtemp(prefix="requests-"), dt.date(2026, 5, 1)
+    at = dt.datetime(2026, 5, 1, 12)
+    card = [(i, f"u{i % 3}", float(i), at, "food", "shop", "gold", "here", i % 2, at) for i in range(20)]
+    spark.createDataFrame(card, tables.CARD_TXNS_SCHEMA).write.parquet(f"{base}/card_txns.parquet")
+    spark.createDataFrame([("run", i, 0, 0.5, None, 1) for i in range(20)], tables.RISK_SCORES_SCHEMA).write.parquet(f"{base}/risk_scores.parquet")
+    asked = [(i, kind, day, None, "run", "CSV", at) for i, kind in enumerate(["Executive Summary", "User Analysis", "no such report"])]
+    schema = "request_id bigint, report_type string, start_date date, end_date date, run_id string, export_format string, requested_at timestamp_ntz"
+    spark.createDataFrame(asked, schema).write.parquet(f"{base}/report_requests.parquet")
+    calls, current = [], report_exports.current
+    monkeypatch.setattr(report_exports, "current", lambda *args: calls.append(args) or current(*args))
+    found = report_exports.run_report_requests(spark, base).orderBy("request_id").collect()
+    assert [r.status for r in found] == ["done", "done", "unknown report type"] and len(calls) == 1
+    assert spark.read.parquet(f"{found[0].path}/sections/executive_summary").count() == 1
+
+
 def test_rows_between_the_same_splits_are_walked_once(monkeypatch):
     import pandas as pd
 
