@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm import repeats
 from cardrisk.llm.components import components
-from cardrisk.llm.storage import written
+from cardrisk.llm.storage import discard, written
 from cardrisk.llm.words import mixed, slices, text_bytes
 
 SHINGLE = 5
@@ -225,6 +225,9 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
         .drop("key"),
         "distinct-sets",
     )
+    # The sets of all documents take more room than any other table here; from now on only their sizes are read.
+    sizes = written(sets.select("doc_id", "n_shingles"), "set-sizes")
+    discard(sets)
     # Other documents may stand for some texts of a document that has several; it links with them.
     several = member.groupBy("doc_id").agg(F.min("id").alias("b"), F.max("id").alias("last")).filter("b < last").drop("last")
     own = member.join(several, "doc_id").filter("id > b").select(F.col("id").alias("a"), "b")
@@ -255,6 +258,7 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     # Written before the join, which Spark can then split where very many sets share a fingerprint.
     heads = written(heads.filter("first < last").select("mark", "head"), "heads")
     met = written(posts.select("mark", "id").join(heads, "mark"), "meetings")
+    discard(posts, heads)
     # Most sets in a group of near copies link with the head they have most in common with ...
     nearest = (
         met.filter("id <> head")
@@ -282,9 +286,8 @@ def link_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     more = _similar(pairs.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct(), distinct)
     groups = components(links.unionByName(more))
+    discard(distinct, met, apart, open_, links)
     classes = member.join(groups, "id", "left").groupBy(F.col("doc_id").alias("_id")).agg(F.min(component).alias("component_id"))
-    return (
-        sets.select("doc_id", "n_shingles")
-        .join(classes, F.col("doc_id") == F.col("_id"), "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sizes.join(classes, F.col("doc_id") == F.col("_id"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm import line_dedup, mixing, pieces, quality_rules, similarity_join
 from cardrisk.llm.jobs import piece_model
-from cardrisk.llm.storage import written
+from cardrisk.llm.storage import discard, written
 from cardrisk.sources.tables import read_table
 
 
@@ -63,7 +63,9 @@ STAGES = [
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``base_dir``."""
-    docs = read_table(spark, base_dir, "documents")
+    docs, before = read_table(spark, base_dir, "documents"), []
     for name, stage in STAGES:
         docs = written(stage(spark, docs, base_dir), name.replace(" ", "-"))
+        discard(*before)
+        before = [docs]
     return docs

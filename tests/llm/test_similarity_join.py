@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from cardrisk.llm import storage
 from cardrisk.llm.similarity_join import link_classes, sketch, sketches_differ
 
 
@@ -78,6 +79,17 @@ def test_many_near_copies_of_one_text(spark):
     assert counts == {0: 2000, 2000: 1}
 
 
+def test_sets_and_shuffles_are_removed_once_used(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "checkpoint_dir", lambda spark: str(tmp_path))
+    # Texts made up for the test.
+    rows = [(i, " ".join(f"w{i // 2}-{k}" for k in range(60))) for i in range(40)]
+    got = link_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, i // 2 * 2) for i in range(40)}
+    left = {folder.name.rsplit("-", 1)[0] for folder in tmp_path.iterdir()}
+    assert "set-sizes" in left and not left & {"shingle-sets", "distinct-sets", "fingerprints", "meetings", "open-meetings"}
+    assert spark.conf.get(storage.SHUFFLE_CLEANUP) == "false"
+
+
 def test_sketches_never_overstate_the_difference():
     rng = np.random.default_rng(2)
     for size in (1, 30, 33, 500):
