@@ -35,6 +35,8 @@ FREQUENT = 200_000
 SMOOTHING = 0.1
 #: Words whose counts or scores a process keeps.
 KEPT_WORDS = 600_000
+#: Probabilities below this one are found in logarithms.
+SMALLEST = 1e-280
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -73,10 +75,31 @@ class Lattice:
         # Beginnings of pieces that are none themselves: a walk goes on there and ends elsewhere.
         self.walk: dict[str, float | None] = {p[:i]: None for p in self.known for i in range(1, len(p))} | self.known
         self.bytes = [float(weights[i]) for i in pieces.bytes]
+        self.chances = {p: None if w is None else math.exp(w) for p, w in self.walk.items()}
         self.words: dict[bytes, float] = {}
 
+    def byte_weight(self, char: str) -> float:
+        """Log probability of a character as its bytes."""
+        return sum(self.bytes[b] for b in (b"\xe2\x96\x81" if char == _LITERAL else char.encode("utf-8", "surrogatepass")))
+
     def log_probability(self, text: str) -> float:
         """Log of the summed probability of all segmentations of one word with its space mark."""
+        known, chance_of, size = self.known, self.chances.get, len(text)
+        ways = [1.0] + [0.0] * size
+        for start in range(size):
+            reached = ways[start]
+            for end in range(start + 1, size + 1):
+                chance = chance_of(text[start:end], 0.0)
+                if chance is not None:
+                    if chance == 0.0:
+                        break
+                    ways[end] += reached * chance
+            if text[start] not in known:
+                ways[start + 1] += reached * math.exp(self.byte_weight(text[start]))
+        return math.log(ways[size]) if ways[size] > SMALLEST else self.tiny_log_probability(text)
+
+    def tiny_log_probability(self, text: str) -> float:
+        """The same in logarithms all along, for long words, whose probability is too small for a number."""
         known, walk, size = self.known, self.walk, len(text)
         ways: list[list[float]] = [[0.0], *([] for _ in text)]
         for start, own in enumerate(ways):
@@ -89,8 +112,7 @@ class Lattice:
                 if weight is not None:
                     ways[end].append(reached + weight)
             if start < size and text[start] not in known:
-                char = b"\xe2\x96\x81" if text[start] == _LITERAL else text[start].encode("utf-8", "surrogatepass")
-                ways[start + 1].append(reached + sum(self.bytes[b] for b in char))
+                ways[start + 1].append(reached + self.byte_weight(text[start]))
         return reached
 
     def word(self, word: bytes) -> float:

@@ -29,6 +29,17 @@ def test_lattice_sums_all_segmentations():
     assert math.isfinite(lattice.log_probability("▁" + "\U0001f600ab" * 3000))
 
 
+def test_only_tiny_probabilities_need_logarithms(monkeypatch):
+    pieces = Pieces(FILE)
+    weights = np.log(np.random.default_rng(2).dirichlet(np.ones(len(pieces.text))))
+    lattice, words = lattice_lm.Lattice(pieces, weights, -1.0), ["▁the", "▁é,x", "▁\U0001f600\u2581q"]
+    slow, long = [lattice.tiny_log_probability(w) for w in words], "▁" + "xq" * 400
+    in_full, seen = lattice.tiny_log_probability(long), []
+    monkeypatch.setattr(lattice, "tiny_log_probability", lambda text: seen.append(text) or in_full)
+    assert [lattice.log_probability(w) for w in words] == pytest.approx(slow) and not seen
+    assert lattice.log_probability(long) == in_full and seen == [long]
+
+
 def test_word_model_matches_a_plain_count(spark, monkeypatch):
     monkeypatch.setattr(lattice_lm, "FREQUENT", 5)
     # Texts made up for the test.
