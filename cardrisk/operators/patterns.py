@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import epoch_micros
-from cardrisk.operators.features import MICROS_PER_MINUTE, transaction_velocity
+from cardrisk.operators.features import MICROS_PER_MINUTE, timed_velocity
 
 
 def burst_counts(rows: DataFrame, bucket_minutes: int = 15) -> DataFrame:
@@ -42,10 +41,8 @@ def user_velocity_profile(current: DataFrame, window_minutes: int = 60, burst_th
 
     Velocities are counted first, so percentiles need a user's distinct values only.
     """
-    known = current.select("txn_id", "user_id", "timestamp").filter("user_id IS NOT NULL AND timestamp IS NOT NULL")
-    rows = known.join(transaction_velocity(known, window_minutes), "txn_id").select(
-        "user_id", epoch_micros("timestamp").alias("us"), F.col("transaction_velocity").alias("v")
-    )
+    known = current.filter("user_id IS NOT NULL AND timestamp IS NOT NULL")
+    rows = timed_velocity(known, window_minutes).select("user_id", F.col("_us").alias("us"), F.col("transaction_velocity").alias("v"))
     counts = rows.groupBy("user_id", "v").agg(F.count("*").alias("n"))
     profile = counts.groupBy("user_id").agg(
         F.sum("n").alias("transaction_count"),

@@ -58,6 +58,12 @@ def test_velocity_matches_brute_force_with_a_hot_user(spark):
         assert got[r["txn_id"]] == want
 
 
+def test_velocity_shuffles_the_rows_once(spark):
+    rows = txn(spark, [{"txn_id": 1, "user_id": "u", "timestamp": T0}])
+    plan = features.transaction_velocity(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_hour_flags_bands_and_classes(spark):
     hours = [5, 6, 7, 21, 22, 23]
     df = spark.createDataFrame([(dt.datetime(2026, 3, 2, h, 0),) for h in hours], "t timestamp_ntz")
