@@ -20,6 +20,8 @@ from cardrisk.session import job_path
 from cardrisk.sinks.tables import write_table
 
 FEATURES = feature_columns()
+#: Model rows take few bytes each, and far more time to fit and score than to read.
+ROWS_PER_FILE = 100_000
 
 
 def split_labelled(cur: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
@@ -30,14 +32,14 @@ def split_labelled(cur: DataFrame, test_size: float = 0.2, seed: int = 42) -> Da
 
 def model_rows(cur: DataFrame) -> DataFrame:
     """What the models read of each current row, written once: fitting passes over it many times."""
-    return written(cur.select("txn_id", "is_fraud", *FEATURE_NAMES), "model-rows")
+    return written(cur.select("txn_id", "is_fraud", *FEATURE_NAMES), "model-rows", ROWS_PER_FILE)
 
 
 def split_rows(cur: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """``model_rows`` with ``is_test`` (stratified, seeded), which is null for rows without a label."""
     rows = model_rows(cur)
-    split = sampling.stratified_split(rows.filter("is_fraud IS NOT NULL"), test_size, seed)
-    return written(split.unionByName(rows.filter("is_fraud IS NULL"), allowMissingColumns=True), "split-rows")
+    last = written(sampling.last_test_rows(rows.filter("is_fraud IS NOT NULL"), test_size, seed), "last-test-rows")
+    return sampling.mark_test_rows(rows, last, seed)
 
 
 def _training_rows(rows: DataFrame) -> DataFrame:

@@ -33,6 +33,17 @@ def test_models_find_current_rows_once(spark, monkeypatch, job):
     assert found and seen.value == 600
 
 
+def test_splitting_leaves_rows_where_they_are(spark):
+    rows = spark.range(1000).selectExpr(
+        "id AS txn_id", "double(id) AS amount", "'food' AS merchant_category", "'gold' AS card_type", "'here' AS location",
+        "CASE WHEN id % 10 > 0 THEN int(id % 10 > 7) END AS is_fraud",
+    )
+    split = model_jobs.split_rows(rows)
+    assert "Exchange hashpartitioning" not in split._jdf.queryExecution().toString()
+    found = {(r.is_fraud, r.is_test): r["count"] for r in split.groupBy("is_fraud", "is_test").count().collect()}
+    assert found == {(0, 1): 140, (0, 0): 560, (1, 1): 40, (1, 0): 160, (None, None): 100}
+
+
 def test_requested_reports_share_the_current_rows(spark, monkeypatch):
     base, day = tempfile.mkdtemp(prefix="requests-"), dt.date(2026, 5, 1)
     at = dt.datetime(2026, 5, 1, 12)
