@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -92,8 +93,12 @@ def feature_importance(spark: SparkSession, base_dir: str, top_n: int = 10, seed
     """Top features per model: |coefficient| (logistic), impurity (forest), 1.0 each (isolation forest)."""
     table = split_rows(current(spark, base_dir), 0.2, seed)
     train, encoder = _training_rows(table), fit_encoder(table)
-    rows = [("logistic_regression", n, v) for n, v in importances(fit_logistic(train, encoder))]
-    rows += [("random_forest", n, v) for n, v in importances(fit_random_forest(train, encoder, seed=seed))]
+    # Either fit is a series of short jobs, which leave cores idle when they run alone.
+    with ThreadPoolExecutor(2) as pool:
+        logistic = pool.submit(fit_logistic, train, encoder)
+        forest = pool.submit(fit_random_forest, train, encoder, seed=seed)
+        rows = [("logistic_regression", n, v) for n, v in importances(logistic.result())]
+        rows += [("random_forest", n, v) for n, v in importances(forest.result())]
     rows += [("isolation_forest", n, 1.0) for n in FEATURE_NAMES]
     table = spark.createDataFrame(rows, "model_name string, feature string, importance double")
     from pyspark.sql import Window

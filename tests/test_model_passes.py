@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+import threading
 
 import numpy as np
 import pytest
@@ -33,6 +34,20 @@ def test_models_find_current_rows_once(spark, monkeypatch, job):
     assert found and seen.value == 600
 
 
+def test_importances_fit_both_models_at_a_time(spark, monkeypatch):
+    rows = spark.range(200).selectExpr(
+        "id AS txn_id", "double(id * 7919 % 601) AS amount", "string(id % 4) AS merchant_category", "'gold' AS card_type",
+        "'here' AS location", "int(id * 7919 % 601 > 400) AS is_fraud",
+    )
+    both = threading.Barrier(2, timeout=60)
+    for name in ("fit_logistic", "fit_random_forest"):
+        fit = getattr(model_jobs, name)
+        monkeypatch.setattr(model_jobs, name, lambda *args, fit=fit, **more: both.wait() >= 0 and fit(*args, **more))
+    monkeypatch.setattr(model_jobs, "current", lambda *_: rows)
+    found = model_jobs.feature_importance(spark, tempfile.mkdtemp(prefix="feed-")).collect()
+    assert {r.model_name for r in found} == {"logistic_regression", "random_forest", "isolation_forest"}
+
+
 def test_splitting_leaves_rows_where_they_are(spark):
     rows = spark.range(1000).selectExpr(
         "id AS txn_id", "double(id) AS amount", "'food' AS merchant_category", "'gold' AS card_type", "'here' AS location",
